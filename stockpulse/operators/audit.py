@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stockpulse.functions import AsOf, utc_date
 from stockpulse.operators.inventory import nan_to_null, stock_value
 
-_COUNT = F.count(F.lit(1))
+def _count():
+    return F.count(F.lit(1))
 
 
 def duplicate_inventory_products(snapshot: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def duplicate_inventory_products(snapshot: DataFrame) -> DataFrame:
     return (
         snapshot.groupBy("product_id")
         .agg(
-            _COUNT.alias("row_count"),
+            _count().alias("row_count"),
             F.countDistinct("updated_at").alias("versions"),
             F.countDistinct("current_stock").alias("stock_values"),
             F.max("updated_at").alias("latest_updated_at"),
@@ -48,7 +49,7 @@ def inventory_quality_report(snapshot: DataFrame, as_of: AsOf) -> DataFrame:
         ("expired", F.col("expiry_date") < as_of.day_lit()),
     ]
     per_product = snapshot.groupBy("product_id").agg(
-        _COUNT.alias("n"), *[F.count_if(cond).alias(name) for name, cond in checks]
+        _count().alias("n"), *[F.count_if(cond).alias(name) for name, cond in checks]
     )
     totals = per_product.agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name, _ in checks],
@@ -63,7 +64,7 @@ def redelivered_sales_lines(sales: DataFrame) -> DataFrame:
     """Line ids delivered more than once, with their copy count and sender."""
     return (
         sales.groupBy("line_id", "source", "batch_id", "date")
-        .agg(_COUNT.alias("copies"))
+        .agg(_count().alias("copies"))
         .filter(F.col("copies") > 1)
         .select("line_id", "copies", "source", "batch_id", "date")
     )
@@ -73,7 +74,7 @@ def late_arrival_report(lines: DataFrame) -> DataFrame:
     """Lines and units per sender and days between sale date and arrival (UTC date)."""
     lag = F.datediff(utc_date(F.col("recorded_at")), F.col("date"))
     return lines.groupBy("source", lag.alias("lag_days")).agg(
-        _COUNT.alias("lines"),
+        _count().alias("lines"),
         F.coalesce(F.sum(F.coalesce(F.col("units_sold"), F.lit(0))), F.lit(0)).cast("long").alias("units"),
     )
 
@@ -100,7 +101,7 @@ def sales_without_inventory(lines: DataFrame, snapshot: DataFrame) -> DataFrame:
     the anti-join only ever sees per-product rows on both sides.
     """
     per_product = lines.groupBy("product_id").agg(
-        _COUNT.alias("lines"),
+        _count().alias("lines"),
         F.sum(F.coalesce(F.col("units_sold"), F.lit(0))).cast("long").alias("units"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

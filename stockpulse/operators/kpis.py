@@ -21,7 +21,8 @@ from stockpulse.operators.sales import money_lines
 from stockpulse.policy import DEFAULT_POLICY, Policy
 
 _MONEY = "decimal(38,2)"
-_ZERO = F.lit(0).cast(_MONEY)
+def _zero():
+    return F.lit(0).cast(_MONEY)
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
@@ -33,7 +34,7 @@ def inventory_kpis(inv: DataFrame, as_of: AsOf, policy: Policy = DEFAULT_POLICY)
         F.count(F.lit(1)).alias("total_products"),
         F.count_if(F.col("current_stock") == 0).alias("out_of_stock"),
         F.count_if(F.col("current_stock") <= F.col("reorder_point")).alias("low_stock"),
-        F.coalesce(F.sum(stock_value(inv)), _ZERO).cast(_MONEY).alias("total_stock_value"),
+        F.coalesce(F.sum(stock_value(inv)), _zero()).cast(_MONEY).alias("total_stock_value"),
         F.count_if(left.between(0, policy.expiry_alert_days)).alias("expiry_critical"),
     )
 
@@ -42,8 +43,8 @@ def sales_kpis(recent: DataFrame) -> DataFrame:
     """Revenue, profit and units over recent distinct lines as one row (0 when empty)."""
     m = money_lines(recent)
     return m.agg(
-        F.coalesce(F.sum("revenue"), _ZERO).cast(_MONEY).alias("revenue_7d"),
-        F.coalesce(F.sum("profit"), _ZERO).cast(_MONEY).alias("profit_7d"),
+        F.coalesce(F.sum("revenue"), _zero()).cast(_MONEY).alias("revenue_7d"),
+        F.coalesce(F.sum("profit"), _zero()).cast(_MONEY).alias("profit_7d"),
         F.coalesce(F.sum("units_sold"), F.lit(0)).cast("long").alias("units_7d"),
     )
 
@@ -91,7 +92,7 @@ def value_by_category(inv: DataFrame) -> DataFrame:
         inv.filter(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
-            F.coalesce(F.sum(stock_value(inv)), _ZERO).cast(_MONEY).alias("stock_value"),
+            F.coalesce(F.sum(stock_value(inv)), _zero()).cast(_MONEY).alias("stock_value"),
             F.count(F.lit(1)).alias("products"),
         )
         .orderBy("stock_value", "category")
