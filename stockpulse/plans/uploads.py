@@ -10,18 +10,18 @@ from stockpulse.sources import uploads as up
 from stockpulse.sources.tables import read_stock_snapshot, read_upload_files
 
 
-def parsed_uploads(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def parsed_uploads(spark: SparkSession, data_dir: str, kind: str) -> up.ParsedUploads:
     return up.parse_files(read_upload_files(spark, data_dir), kind)
 
 
 def load_inventory_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed inventory rows of every accepted inventory upload."""
-    return up.file_rows(parsed_uploads(spark, data_dir, "inventory"), "inventory")
+    return up.file_rows(parsed_uploads(spark, data_dir, "inventory"))
 
 
 def load_sales_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales rows of every accepted sales upload."""
-    return up.file_rows(parsed_uploads(spark, data_dir, "sales"), "sales")
+    return up.file_rows(parsed_uploads(spark, data_dir, "sales"))
 
 
 def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,30 +32,28 @@ def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.unionByName(sal)
 
 
-def latest_accepted(parsed_files: DataFrame) -> DataFrame:
+def latest_accepted(parsed: up.ParsedUploads) -> DataFrame:
     """The accepted file with the latest upload time (ties: larger file id), as a one-row frame."""
-    best = parsed_files.filter(F.col("accepted")).agg(
+    best = parsed.verdicts.filter(F.col("accepted")).agg(
         F.max(F.struct("uploaded_at", "file_id")).alias("best")
     )
     return best.select(F.col("best.file_id").alias("file_id")).filter(F.col("file_id").isNotNull())
 
 
-def published_rows(parsed_files: DataFrame, kind: str) -> DataFrame:
+def published_rows(parsed: up.ParsedUploads) -> DataFrame:
     """Rows of the latest accepted upload only: a replacement, not a merge."""
-    chosen = latest_accepted(parsed_files)
-    # ``chosen`` is a global aggregate: at most one row, safe to broadcast.
-    picked = parsed_files.join(F.broadcast(chosen), "file_id", "left_semi")
-    return up.file_rows(picked, kind)
+    # ``latest_accepted`` is a global aggregate: at most one row, safe to broadcast.
+    return up.file_rows(parsed, F.broadcast(latest_accepted(parsed)))
 
 
 def publish_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest accepted inventory upload's rows, which become the current inventory."""
-    return published_rows(parsed_uploads(spark, data_dir, "inventory"), "inventory")
+    return published_rows(parsed_uploads(spark, data_dir, "inventory"))
 
 
 def publish_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest accepted sales upload's rows, which become the current sales history."""
-    return published_rows(parsed_uploads(spark, data_dir, "sales"), "sales")
+    return published_rows(parsed_uploads(spark, data_dir, "sales"))
 
 
 def merge_inventory(current: DataFrame, upload_rows: DataFrame) -> DataFrame:
@@ -96,6 +94,6 @@ def merge_inventory(current: DataFrame, upload_rows: DataFrame) -> DataFrame:
 def upsert_inventory_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock snapshot with every accepted inventory upload merged in by product."""
     parsed = parsed_uploads(spark, data_dir, "inventory")
-    stamps = parsed.select("file_id", "uploaded_at")
-    rows = up.file_rows(parsed, "inventory").join(stamps, "file_id")
+    stamps = parsed.verdicts.filter(F.col("accepted")).select("file_id", "uploaded_at")
+    rows = up.file_rows(parsed).join(stamps, "file_id")
     return merge_inventory(read_stock_snapshot(spark, data_dir), rows)

@@ -20,6 +20,8 @@ are parsed in parallel, one row per task slot, with no shuffle and no Python:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -153,38 +155,71 @@ def _is_excel_name(name: Column) -> Column:
     return lower.endswith(F.lit(".xlsx")) | lower.endswith(F.lit(".xls"))
 
 
-def parse_files(files: DataFrame, kind: str) -> DataFrame:
-    """One row per uploaded file of ``kind`` with its parsed records and verdict.
+@dataclass(frozen=True)
+class ParsedUploads:
+    """Uploads of one kind: one row per data line, and one verdict per file."""
+
+    kind: str
+    lines: DataFrame
+    verdicts: DataFrame
+
+
+def _cell(name: str) -> Column:
+    """A line's cell under header ``name``, cleaned; null if the file lacks the column."""
+    i = F.array_position(F.col("names"), F.lit(name)).cast("int")
+    return _clean(F.when(i > 0, F.try_element_at(F.col("cells"), i)))
+
+
+def parse_files(files: DataFrame, kind: str) -> ParsedUploads:
+    """Parse the uploaded files of ``kind`` into data lines and file verdicts.
 
-    Columns: the file's own columns, ``names`` (normalized header),
-    ``parsed`` (array of per-line field arrays), ``data_lines``,
-    ``accepted`` and ``error``.
+    Records are exploded into rows right away and the per-file verdict is an
+    aggregate over them, so no file's text is re-parsed per line: filters on
+    the verdict stop at the aggregate instead of being pushed into the parse.
     """
     required, _ = KINDS[kind]
-    recs = _records(F.col("content"))
-    step = files.filter(F.col("target") == F.lit(kind)).select(
+    recs = files.filter(F.col("target") == F.lit(kind)).select(
         "file_id",
         "target",
         "file_name",
         "uploaded_at",
-        F.col("content"),
-        recs.alias("records"),
+        _records(F.col("content")).alias("records"),
         (F.size(F.split(F.col("content"), '"', -1)) - 1).alias("quotes"),
     )
-    header = F.try_element_at(F.col("records"), F.lit(1))
-    data = F.slice(F.col("records"), 2, F.greatest(F.size(F.col("records")) - 1, F.lit(0)))
-    step = step.select(
-        "*",
-        F.transform(_fields(header), _header_name).alias("names"),
-        F.transform(data, _fields).alias("parsed"),
-    ).withColumn("header_fields", F.size(F.col("names")))
+    files_meta = recs.select(
+        "file_id",
+        "target",
+        "file_name",
+        "uploaded_at",
+        "quotes",
+        F.size("records").alias("n_records"),
+        F.transform(_fields(F.try_element_at(F.col("records"), F.lit(1))), _header_name).alias("names"),
+        F.slice(F.col("records"), 2, F.greatest(F.size(F.col("records")) - 1, F.lit(0))).alias("data"),
+    )
+    lines = files_meta.select("file_id", "names", F.posexplode("data").alias("pos", "record")).select(
+        "file_id",
+        (F.col("pos") + F.lit(1)).cast("long").alias("line_no"),
+        "names",
+        _fields(F.col("record")).alias("cells"),
+    )
+    stats_aggs = [
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max(F.size("cells")).alias("max_fields"),
+    ]
+    if kind == "sales":
+        text = _cell("date")
+        bad = _typed(text, "date").isNull()
+        stats_aggs.append(F.min(F.when(bad, F.struct(F.col("line_no").alias("line"), text.alias("t")))).alias("bad_date"))
+    stats = lines.groupBy("file_id").agg(*stats_aggs)
+    meta = files_meta.drop("data").join(stats, "file_id", "left")
 
+    n_lines = F.coalesce(F.col("n_lines"), F.lit(0).cast("long"))
     read_error = (
         F.when(_is_excel_name(F.col("file_name")), F.lit("File read error: Excel workbooks are not read; upload CSV"))
-        .when(F.size(F.col("records")) == 0, F.lit("File read error: No columns to parse from file"))
+        .when(F.col("n_records") == 0, F.lit("File read error: No columns to parse from file"))
         .when(F.col("quotes") % 2 == 1, F.lit("File read error: EOF inside string"))
         .when(
-            F.exists(F.col("parsed"), lambda p: F.size(p) > F.col("header_fields")),
+            F.coalesce(F.col("max_fields"), F.lit(0)) > F.size("names"),
             F.lit("File read error: a data line has more fields than the header"),
         )
     )
@@ -192,66 +227,45 @@ def parse_files(files: DataFrame, kind: str) -> DataFrame:
     missing_error = F.when(
         F.size(missing) > 0, F.concat(F.lit("Missing columns: "), F.array_join(missing, ", "))
     )
-    error = F.coalesce(read_error, missing_error)
+    errors = [read_error, missing_error]
     if kind == "sales":
-        idx = F.array_position(F.col("names"), F.lit("date")).cast("int")
-        bad = F.filter(
-            F.transform(
-                F.col("parsed"),
-                lambda p, i: F.struct(
-                    (i + 1).alias("line"),
-                    _typed(_clean(F.when(idx > 0, F.try_element_at(p, idx))), "date").alias("d"),
-                    _clean(F.when(idx > 0, F.try_element_at(p, idx))).alias("t"),
+        first_bad = F.col("bad_date")
+        errors.append(
+            F.when(
+                first_bad.isNotNull(),
+                F.concat(
+                    F.lit("Invalid date in line "),
+                    first_bad["line"].cast("string"),
+                    F.lit(": "),
+                    F.coalesce(F.concat(F.lit("'"), first_bad["t"], F.lit("'")), F.lit("missing")),
                 ),
-            ),
-            lambda x: x["d"].isNull(),
+            )
         )
-        first_bad = F.try_element_at(bad, F.lit(1))
-        date_error = F.when(
-            F.size(bad) > 0,
-            F.concat(
-                F.lit("Invalid date in line "),
-                first_bad["line"].cast("string"),
-                F.lit(": "),
-                F.coalesce(F.concat(F.lit("'"), first_bad["t"], F.lit("'")), F.lit("missing")),
-            ),
-        )
-        error = F.coalesce(read_error, missing_error, date_error)
-    return step.select(
+    error = F.coalesce(*errors)
+    verdicts = meta.select(
         "file_id",
         "target",
         "file_name",
         "uploaded_at",
-        "names",
-        "parsed",
-        F.when(read_error.isNull(), F.size(F.col("parsed")).cast("long")).alias("data_lines"),
         error.isNull().alias("accepted"),
         error.alias("error"),
+        F.when(read_error.isNull(), n_lines).alias("data_lines"),
     )
+    return ParsedUploads(kind, lines, verdicts)
 
 
-def validation_report(parsed_files: DataFrame) -> DataFrame:
+def validation_report(parsed: ParsedUploads) -> DataFrame:
     """One verdict per file: accepted, the error shown to the user, data line count."""
-    return parsed_files.select("file_id", "target", "file_name", "accepted", "error", "data_lines")
+    return parsed.verdicts.select("file_id", "target", "file_name", "accepted", "error", "data_lines")
 
 
-def file_rows(parsed_files: DataFrame, kind: str) -> DataFrame:
-    """Typed rows of the accepted files, one per data line (``line_no`` from 1)."""
-    _, fields = KINDS[kind]
-    accepted = parsed_files.filter(F.col("accepted"))
-    idx = {name: F.array_position(F.col("names"), F.lit(name)).cast("int") for name, _ in fields}
-    lines = accepted.select(
-        "file_id",
-        *[idx[name].alias(f"_i_{name}") for name, _ in fields],
-        F.posexplode("parsed").alias("pos", "cells"),
-    )
-    cols = []
-    for name, kind_ in fields:
-        i = F.col(f"_i_{name}")
-        cell = F.when(i > 0, F.try_element_at(F.col("cells"), i))
-        cols.append(_typed(_clean(cell), kind_).alias(name))
+def file_rows(parsed: ParsedUploads, chosen: DataFrame | None = None) -> DataFrame:
+    """Typed rows of the accepted files (or of ``chosen`` file ids), one per data line."""
+    _, fields = KINDS[parsed.kind]
+    keep = chosen if chosen is not None else parsed.verdicts.filter(F.col("accepted")).select("file_id")
+    lines = parsed.lines.join(keep, "file_id", "left_semi")
     return lines.select(
         "file_id",
-        (F.col("pos") + F.lit(1)).cast("long").alias("line_no"),
-        *cols,
+        "line_no",
+        *[_typed(_cell(name), kind_).alias(name) for name, kind_ in fields],
     )
