@@ -16,7 +16,7 @@ from stockpulse.operators.sales import enrich_sales as enrich
 from stockpulse.plans.common import as_of_value, inventory, recent_sales_lines, sales_lines
 from stockpulse.plans.planning import moving_average_forecast
 from stockpulse.policy import DEFAULT_POLICY
-from stockpulse.sources.tables import read_sales_history, read_stock_snapshot
+from stockpulse.sources.tables import read_sales_history, read_stock_snapshot, write_partitions
 
 # -- inventory ---------------------------------------------------------------
 
@@ -266,3 +266,16 @@ def approx_daily_units_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_products_sold_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct products sold per day, with the exact line count."""
     return approx.products_sold_per_day(sales_lines(spark, data_dir, ["date", "product_id", "units_sold"]))
+
+
+def save_daily_product_sales(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the daily product table partitioned by date (re-runs replace the dates they cover)."""
+    write_partitions(daily_product_sales(spark, data_dir), out_dir, ["date"])
+    return spark.read.parquet(out_dir)
+
+
+def save_risks(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> DataFrame:
+    """Write the risk table for the as-of date, replacing an earlier run for that date."""
+    a = as_of_value(as_of)
+    write_partitions(detect_risks(spark, data_dir, a).withColumn("as_of_date", F.lit(a.day)), out_dir, ["as_of_date"])
+    return spark.read.parquet(out_dir).filter(F.col("as_of_date") == F.lit(a.day)).drop("as_of_date")

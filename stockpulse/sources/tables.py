@@ -106,3 +106,12 @@ def read_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files")
+
+
+def write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it contains.
+
+    Re-running a job for the same partition values (a date, an as-of day)
+    replaces that run's rows and leaves every other partition as it was.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)

@@ -32,7 +32,13 @@ from stockpulse.operators import restock as rs_ops
 from stockpulse.operators.inventory import current_inventory
 from stockpulse.operators.sales import LINE_COLUMNS, money_lines
 from stockpulse.plans.common import moving_average_of_lines
-from stockpulse.sources.tables import SALES_HISTORY, conform, read_stock_snapshot, table_path
+from stockpulse.sources.tables import (
+    SALES_HISTORY,
+    conform,
+    read_stock_snapshot,
+    table_path,
+    write_partitions,
+)
 from stockpulse.workspace import job_folder
 
 #: How long after a line's arrival a redelivered copy may still show up.
@@ -50,11 +56,6 @@ def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return conform(reader.parquet(path), SALES_HISTORY)
 
 
-def _write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (others are kept)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,7 +94,7 @@ def run_daily_totals(
     """Keep the daily table at ``table`` current from a stream of sales lines."""
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
-        _write_partitions(batch.select("revenue", "units", "profit", "date"), table, ["date"])
+        write_partitions(batch.select("revenue", "units", "profit", "date"), table, ["date"])
 
     _run(stream_totals(lines).writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_once)
 
@@ -154,7 +155,7 @@ def append_new_lines(batch: DataFrame, history: str) -> DataFrame:
 def record_batches(batch: DataFrame, log: str, epoch: int) -> None:
     """Record the delivery batch ids committed by micro-batch ``epoch``."""
     ids = batch.select("batch_id").distinct().withColumn("epoch", F.lit(epoch).cast("long"))
-    _write_partitions(ids, log, ["epoch"])
+    write_partitions(ids, log, ["epoch"])
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
@@ -205,7 +206,7 @@ def run_restock_plan(
         record_batches(batch, log, epoch)
         stored = read_history(spark, history)
         plan = rs_ops.restock_plan(inv, moving_average_of_lines(stored), as_of)
-        _write_partitions(plan.withColumn("as_of", F.lit(as_of.day.isoformat())), plans, ["as_of"])
+        write_partitions(plan.withColumn("as_of", F.lit(as_of.day.isoformat())), plans, ["as_of"])
 
     _run(lines.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint"), trigger_once)
 

@@ -102,3 +102,16 @@ def test_exports_read_back_unchanged(spark, small_dir, scratch):
     assert back.collect() == odd_name.collect()
     sales = exports.export_sales_slice(spark, small_dir, out_dir=os.path.join(scratch, "sales"))
     assert sales.count() == read_sales_history(spark, small_dir).select("line_id").distinct().count()
+
+
+def test_saved_tables_replace_their_own_partitions(spark, small_dir, scratch):
+    from stockpulse.plans import dashboard
+
+    out = os.path.join(scratch, "plan")
+    first = planning.save_restock_plan(spark, small_dir, out).count()
+    assert planning.save_restock_plan(spark, small_dir, out).count() == first
+    daily = dashboard.save_daily_product_sales(spark, small_dir, os.path.join(scratch, "daily"))
+    assert daily.count() == dashboard.daily_product_sales(spark, small_dir).count()
+    risks_out = os.path.join(scratch, "risks")
+    n = dashboard.save_risks(spark, small_dir, risks_out).count()
+    assert dashboard.save_risks(spark, small_dir, risks_out).count() == n
