@@ -42,13 +42,17 @@ def nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def current_inventory(snapshot: DataFrame) -> DataFrame:
+def current_inventory(snapshot: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per product id: the row with the latest ``updated_at``.
 
     Rows equal in product id and ``updated_at`` are copies, so the pick is
-    unique.  A NaN ``avg_daily_sales`` becomes null.
+    unique.  A NaN ``avg_daily_sales`` becomes null.  ``columns`` limits the
+    kept columns (all by default); since the latest row is carried as one
+    struct, naming only the needed columns is what lets the scan prune the
+    rest.
     """
-    rest = [c for c in INVENTORY_COLUMNS if c != "product_id"]
+    wanted = columns or INVENTORY_COLUMNS
+    rest = [c for c in INVENTORY_COLUMNS if c != "product_id" and c in wanted]
     latest = snapshot.groupBy("product_id").agg(
         F.max_by(F.struct(*rest), F.col("updated_at")).alias("r")
     )
@@ -106,7 +110,7 @@ def fill_stock_policy(inv: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     given values are kept.  Adds ``reorder_filled`` and ``max_filled``.
     """
     avg = nan_to_null(F.col("avg_daily_sales"))
-    rule_reorder =(avg * F.col("lead_time_days") * F.lit(policy.reorder_cover_factor)).cast("long")
+    rule_reorder = (avg * F.col("lead_time_days") * F.lit(policy.reorder_cover_factor)).cast("long")
     rule_max = (avg * F.lit(float(policy.max_stock_days))).cast("long")
     return inv.withColumns(
         {

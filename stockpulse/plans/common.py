@@ -18,9 +18,9 @@ from stockpulse.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from stockpulse.sources.tables import read_sales_history, read_stock_snapshot
 
 
-def inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock snapshot reduced to its latest row per product."""
-    return current_inventory(read_stock_snapshot(spark, data_dir))
+def inventory(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The stock snapshot reduced to its latest row per product, keeping ``columns`` (default all)."""
+    return current_inventory(read_stock_snapshot(spark, data_dir), columns)
 
 
 def sales_lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -33,12 +33,12 @@ def stock_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products per stock status."""
-    return kpis.status_counts(inventory(spark, data_dir))
+    return kpis.status_counts(inventory(spark, data_dir, ["current_stock", "reorder_point", "max_stock"]))
 
 
 def value_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock value per category."""
-    return kpis.value_by_category(inventory(spark, data_dir))
+    return kpis.value_by_category(inventory(spark, data_dir, ["category", "current_stock", "cost_price"]))
 
 
 def out_of_stock_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,8 @@ def inventory_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The KPI record of the dashboard header."""
     a = as_of_value(as_of)
     recent = recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days)
-    return kpis.dashboard_kpis(inventory(spark, data_dir), recent, a)
+    inv = inventory(spark, data_dir, ["current_stock", "reorder_point", "cost_price", "expiry_date"])
+    return kpis.dashboard_kpis(inv, recent, a)
 
 
 def formatted_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -101,7 +102,8 @@ def formatted_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def detect_risks(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Dead, expiring and overstocked products with level, money at stake and a sentence."""
-    return risk_ops.detect_risks(inventory(spark, data_dir), as_of_value(as_of))
+    cols = ["product_name", "category", "current_stock", "cost_price", "expiry_date", "last_sold_date", "max_stock"]
+    return risk_ops.detect_risks(inventory(spark, data_dir, cols), as_of_value(as_of))
 
 
 def risks_of_type(spark: SparkSession, data_dir: str, risk_type: str = "All", as_of=None) -> DataFrame:
@@ -165,7 +167,7 @@ def category_health(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 def forecast_vs_planner_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast daily demand against the planner's rate for each stocked product."""
     fc = moving_average_forecast(spark, data_dir).select("product_id", "forecast_daily")
-    inv = inventory(spark, data_dir).select(
+    inv = inventory(spark, data_dir, ["avg_daily_sales"]).select(
         "product_id", nan_to_null(F.col("avg_daily_sales")).alias("planner_rate")
     )
     j = inv.join(fc, "product_id")
