@@ -11,11 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions import AsOf, currency_text, days_until_expiry
-from stockpulse.operators.inventory import (
-    days_of_stock,
-    stock_value,
-    with_stock_status,
-)
+from stockpulse.operators.inventory import days_of_stock, stock_status_expr, stock_value
 from stockpulse.operators.ordering import with_position
 from stockpulse.operators.sales import money_lines
 from stockpulse.policy import DEFAULT_POLICY, Policy
@@ -79,7 +75,7 @@ def formatted_kpis(kpis: DataFrame) -> DataFrame:
 def status_counts(inv: DataFrame) -> DataFrame:
     """Products per stock status, largest first (ties by status)."""
     return (
-        with_stock_status(inv)
+        inv.select(stock_status_expr().alias("status"))
         .groupBy("status")
         .agg(F.count(F.lit(1)).alias("products"))
         .orderBy(F.col("products").desc(), F.col("status"))
