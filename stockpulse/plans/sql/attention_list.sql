@@ -1,4 +1,4 @@
--- attention_list: reference result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
+-- attention_list: expected result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
 WITH inv AS (
   SELECT product_id, product_name, category, current_stock,
          CASE WHEN isnan(avg_daily_sales) THEN NULL ELSE avg_daily_sales END AS avg_daily_sales,

@@ -1,4 +1,4 @@
--- daily_product_sales: reference result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
+-- daily_product_sales: expected result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
 WITH lines AS (SELECT DISTINCT * FROM sales_history),
 money AS (
   SELECT line_id, date, product_id, product_name, category,

@@ -1,4 +1,4 @@
--- enrich_sales: reference result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
+-- enrich_sales: expected result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
 WITH lines AS (SELECT DISTINCT * FROM sales_history)
 SELECT line_id, date, product_id, units_sold,
        coalesce(revenue, units_sold * selling_price)::DECIMAL(38,2) AS revenue,

@@ -1,4 +1,4 @@
--- future_features: reference result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
+-- future_features: expected result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
 WITH lines AS (SELECT DISTINCT * FROM sales_history),
 daily AS (
   SELECT product_id, date, sum(coalesce(units_sold, 0))::BIGINT AS units FROM lines GROUP BY 1, 2

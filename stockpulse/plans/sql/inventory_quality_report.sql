@@ -1,4 +1,4 @@
--- inventory_quality_report: reference result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
+-- inventory_quality_report: expected result in DuckDB SQL over the input tables, as of 2026-03-08 12:00.
 WITH c AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM stock_snapshot)
 SELECT check_name, failing_rows::BIGINT AS failing_rows FROM (
   SELECT count(*) FILTER (WHERE current_stock IS NULL) AS null_stock,
