@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions import is_weekend
 
-DAILY_COLUMNS = ["product_id", "date", "product_name", "category", "units", "revenue", "profit", "lines"]
-
-
 LINE_COLUMNS = [
     "line_id",
     "date",
@@ -139,14 +136,6 @@ def daily_product_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_first_line(lines: DataFrame) -> DataFrame:
-    """Per product: name and category of its earliest line (date, then line id)."""
-    first = lines.groupBy("product_id").agg(
-        F.min_by(F.struct("product_name", "category"), F.struct("date", "line_id")).alias("f")
-    )
-    return first.select("product_id", F.col("f.product_name").alias("product_name"), F.col("f.category").alias("category"))
-
-
 def daily_units(lines: DataFrame, with_first: bool = True) -> DataFrame:
     """The demand series: units summed per product and date (null units count 0).
 
