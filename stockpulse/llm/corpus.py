@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def labelled_sample(
 def steps(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of each piece take about ``most`` bytes; one row stays whole."""
     for batch in batches:
-        sizes = np.cumsum(np.asarray(pa.compute.binary_length(batch[column]).fill_null(0), dtype=np.int64))
+        sizes = np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64))
         start = 0
         while start < batch.num_rows:
             before = sizes[start - 1] if start else 0

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from stockpulse.llm.corpus import read_table, run_folder
+from stockpulse.llm.fingerprints import fingerprints_with_edits
 from stockpulse.llm.token_files import read_documents, write_token_files
 from stockpulse.llm.words import tokenizer_text
 
@@ -28,3 +29,8 @@ def token_stream_index(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "documents"), run_folder(spark, "tokens"), tokenizer_text(WORD_BPE), end_id=2
     )
     return read_documents(shards, lambda ids: {"ids_crc32": ids_crc32(ids)}, "ids_crc32 long")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint all documents and show how well fingerprints tell an edited copy from another text."""
+    return fingerprints_with_edits(read_table(spark, folder, "documents"))
