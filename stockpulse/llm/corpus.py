@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "corpus", f"{name}-{uuid.uuid4().hex}")
 
 
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path`` and the name it has there; the folder above it is made if missing."""
+    system, name = fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+    system.create_dir(os.path.dirname(name), recursive=True)
+    return system, name
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """``df`` written as a table of this run and read back: later steps don't compute it again."""
     path = f"{folder}/{name}"

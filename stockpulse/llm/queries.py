@@ -13,10 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from stockpulse.llm.corpus import read_table, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
 from stockpulse.llm.token_files import read_documents, write_token_files
+from stockpulse.llm.url_rules import judge_urls
 from stockpulse.llm.words import tokenizer_text
 
 WORD_BPE = "word_bpe_49k.json"
 
+#: (host, path, verdict): which country and language sections of the web pages are wanted.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def ids_crc32(ids: np.ndarray) -> int:
     """Unsigned crc32 of ids as little-endian unsigned 32-bit integers."""
@@ -34,3 +44,8 @@ def token_stream_index(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint all documents and show how well fingerprints tell an edited copy from another text."""
     return fingerprints_with_edits(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return judge_urls(spark, read_table(spark, folder, "pages"), URL_RULES)

@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from stockpulse.llm.corpus import steps, texts
+from stockpulse.llm.corpus import steps, storage, texts
 from stockpulse.llm.words import word_bpe
 
 #: Sequences in one record batch.
@@ -30,13 +30,9 @@ BATCH_ROWS = 512
 SHARD_SCHEMA = "shard int, path string, n_docs long, n_tokens long"
 
 
-def _parts(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
-
-
 def _mapped(path: str) -> pa.RecordBatchFileReader:
     """A reader that maps a local file into memory and opens any other by its file system."""
-    system, name = _parts(path)
+    system, name = storage(path)
     local = isinstance(system, fs.LocalFileSystem)
     return pa.ipc.open_file(pa.memory_map(name) if local else system.open_input_file(name))
 
@@ -86,7 +82,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard = word_bpe(shared.value), TaskContext.get().partitionId()
         kind = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        system, root = _parts(folder)
+        system, root = storage(folder)
         final, attempt = f"{root}/shard-{shard:06d}", uuid.uuid4().hex
         writer, doc_ids, counts = None, [], []
         for batch in steps(batches):
