@@ -9,7 +9,9 @@ import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stockpulse.llm.contamination import contamination
 from stockpulse.llm.corpus import read_table, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
 from stockpulse.llm.token_files import read_documents, write_token_files
@@ -49,3 +51,16 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its url."""
     return judge_urls(spark, read_table(spark, folder, "pages"), URL_RULES)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat benchmark items, and a digest of the items found."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        "contaminated",
+    )
