@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm.contamination import contamination
 from stockpulse.llm.corpus import read_table, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
+from stockpulse.llm.near_duplicates import near_duplicates
 from stockpulse.llm.token_files import read_documents, write_token_files
 from stockpulse.llm.url_rules import judge_urls
 from stockpulse.llm.words import tokenizer_text
@@ -64,3 +65,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), shingle=4, percent=80)
