@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.contamination import contamination
-from stockpulse.llm.corpus import read_table, run_folder
+from stockpulse.llm.corpus import read_table, remainder, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
 from stockpulse.llm.near_duplicates import near_duplicates
+from stockpulse.llm.quality import score_quality
 from stockpulse.llm.token_files import read_documents, write_token_files
+from stockpulse.llm.toxicity import score_toxicity
 from stockpulse.llm.url_rules import judge_urls
 from stockpulse.llm.words import tokenizer_text
 
@@ -70,3 +72,22 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle=4, percent=80)
+
+
+def judged(scores: DataFrame, held_out: F.Column) -> DataFrame:
+    """Scores with the fold of each document and a yes or no at 0.5."""
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of all documents; every third fold of the labels is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return judged(score_quality(docs, labels, learn=remainder(3) != 1), remainder(3) == 1)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents; every fifth fold of the labels is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return judged(score_toxicity(docs, labels, learn=remainder(5) != 0), remainder(5) == 0)
