@@ -15,6 +15,7 @@ from stockpulse.llm.contamination import contamination
 from stockpulse.llm.corpus import read_table, remainder, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
 from stockpulse.llm.near_duplicates import near_duplicates
+from stockpulse.llm.page_text import extract_text
 from stockpulse.llm.quality import score_quality
 from stockpulse.llm.token_files import read_documents, write_token_files
 from stockpulse.llm.toxicity import score_toxicity
@@ -91,3 +92,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents; every fifth fold of the labels is held out."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return judged(score_toxicity(docs, labels, learn=remainder(5) != 0), remainder(5) == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of all web pages and its length in code points."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
