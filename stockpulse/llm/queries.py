@@ -5,9 +5,6 @@ Each function takes ``(spark, folder)`` and returns one row per document or page
 
 from __future__ import annotations
 
-import zlib
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +12,7 @@ from stockpulse.llm.contamination import contamination
 from stockpulse.llm.corpus import read_table, remainder, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
 from stockpulse.llm.near_duplicates import near_duplicates
+from stockpulse.llm.packing import crc, pack_documents
 from stockpulse.llm.page_text import extract_text
 from stockpulse.llm.quality import score_quality
 from stockpulse.llm.token_files import read_documents, write_token_files
@@ -34,17 +32,12 @@ URL_RULES = [
 ]
 
 
-def ids_crc32(ids: np.ndarray) -> int:
-    """Unsigned crc32 of ids as little-endian unsigned 32-bit integers."""
-    return zlib.crc32(ids.astype("<u4").tobytes())
-
-
 def token_stream_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files and report, from the files, where each document lies."""
     shards = write_token_files(
         read_table(spark, folder, "documents"), run_folder(spark, "tokens"), tokenizer_text(WORD_BPE), end_id=2
     )
-    return read_documents(shards, lambda ids: {"ids_crc32": ids_crc32(ids)}, "ids_crc32 long")
+    return read_documents(shards, lambda ids: {"ids_crc32": crc(ids)}, "ids_crc32 long")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +90,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all web pages and its length in code points."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, related documents together."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_text(WORD_BPE), end_id=1)
