@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm.contamination import contamination
 from stockpulse.llm.corpus import read_table, remainder, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
+from stockpulse.llm.language_model import score_texts
 from stockpulse.llm.near_duplicates import near_duplicates
 from stockpulse.llm.packing import crc, pack_documents
 from stockpulse.llm.page_text import extract_text
@@ -95,3 +96,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, related documents together."""
     return pack_documents(read_table(spark, folder, "documents"), tokenizer_text(WORD_BPE), end_id=1)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of all documents, learned from four folds of five."""
+    docs = read_table(spark, folder, "documents")
+    scored = score_texts(docs, tokenizer_text(WORD_BPE), learn=remainder(5) != 1)
+    return scored.withColumn("held_out", remainder(5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

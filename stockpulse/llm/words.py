@@ -90,23 +90,26 @@ class WordBpe:
             return self.part(plain[1]) + self.part(plain[2])
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """(bounds, ids): text i has ``ids[bounds[i]:bounds[i + 1]]``, of which ``end`` is the last."""
-        words = split_words(column)
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(lengths, ids): how many ids each word has, and all of them end to end."""
         if len(self.known) + len(self.parts) > REMEMBERED:
             self.known, self.parts = {}, {"": b""}
-        known = self.known
-        found = []
-        for word in words.distinct.to_pylist():
+        known, found = self.known, []
+        for word in words:
             ids = known.get(word)
             if ids is None:
                 ids = known[word] = self.word(word)
             found.append(ids)
-        found.append(np.array([end], dtype="<u4").tobytes())
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        flat = np.frombuffer(b"".join(found), dtype="<u4")
+        return lengths, np.frombuffer(b"".join(found), dtype="<u4")
+
+    def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """(bounds, ids): text i has ``ids[bounds[i]:bounds[i + 1]]``, of which ``end`` is the last."""
+        words = split_words(column)
+        lengths, flat = self.ids_of(words.distinct.to_pylist())
         # The end id follows each text's words as if it were one more word.
-        codes = np.insert(words.codes, words.bounds[1:], len(found) - 1)
+        lengths, flat = np.append(lengths, 1), np.append(flat, np.uint32(end))
+        codes = np.insert(words.codes, words.bounds[1:], len(lengths) - 1)
         ids = spread(codes, np.cumsum(lengths) - lengths, lengths, flat)
         before = np.concatenate([[0], np.cumsum(lengths[codes])])
         return before[words.bounds + np.arange(len(words.bounds))], ids
