@@ -100,9 +100,11 @@ class AttentionModel:
         later = np.arange(STRIDE + CONTEXT)[None, :] > np.arange(STRIDE)[:, None] + CONTEXT
         scores = query @ key.transpose(0, 2, 1)
         scores += np.where(later, np.float32(-1e4), self.tables["place"])
-        hidden = owner[window][:, None, :] != owner[CONTEXT:].reshape(n, STRIDE)[:, :, None]
-        np.exp(np.clip(scores, -60, 30, out=scores), out=scores)
-        scores[hidden] = 0
+        np.exp(np.minimum(scores, 60, out=scores), out=scores)
+        # Only blocks in which a text begins or ends have inputs of other texts to hide.
+        several = np.flatnonzero(owner[window[:, 0]] != owner[window[:, -1]])
+        owners = owner[window[several]]
+        scores[several] *= owners[:, None, :] == owners[:, CONTEXT:, None]
         scores /= scores.sum(axis=2, keepdims=True) + np.float32(1e-20)
         return mine, seen, query, key, value, scores
 
