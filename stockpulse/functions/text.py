@@ -25,7 +25,7 @@ def currency_text(x: Column, symbol: str = CURRENCY) -> Column:
     ``₹1000.0K``), anything else a grouped whole number; negatives are never
     shortened.  Decimals round half-even.
     """
-    dec = x.cast("decimal(38,6)")
+    dec = x.cast("decimal(30,6)")  # leaves room for all decimals of the quotients, which are rounded once
     millions = F.regexp_replace(F.format_number(dec / F.lit(1_000_000), 1), ",", "")
     thousands = F.regexp_replace(F.format_number(dec / F.lit(1_000), 1), ",", "")
     return (

@@ -16,7 +16,7 @@ from stockpulse.operators.sales import enrich_sales as enrich
 from stockpulse.plans.common import as_of_value, inventory, recent_sales_lines, sales_lines
 from stockpulse.plans.planning import moving_average_forecast
 from stockpulse.policy import DEFAULT_POLICY
-from stockpulse.sources.tables import read_sales_history, read_stock_snapshot, write_partitions
+from stockpulse.sources.tables import read_sales_history, read_stock_snapshot, write_partition, write_partitions
 
 # -- inventory ---------------------------------------------------------------
 
@@ -279,5 +279,5 @@ def save_daily_product_sales(spark: SparkSession, data_dir: str, out_dir: str) -
 def save_risks(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> DataFrame:
     """Write the risk table for the as-of date, replacing an earlier run for that date."""
     a = as_of_value(as_of)
-    write_partitions(detect_risks(spark, data_dir, a).withColumn("as_of_date", F.lit(a.day)), out_dir, ["as_of_date"])
+    write_partition(detect_risks(spark, data_dir, a), out_dir, "as_of_date", a.day.isoformat())
     return spark.read.parquet(out_dir).filter(F.col("as_of_date") == F.lit(a.day)).drop("as_of_date")

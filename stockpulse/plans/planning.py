@@ -14,7 +14,7 @@ from stockpulse.operators import restock as rs_ops
 from stockpulse.operators.sales import daily_units
 from stockpulse.plans.common import as_of_value, inventory, moving_average_of_lines, sales_lines
 from stockpulse.policy import DEFAULT_POLICY
-from stockpulse.sources.tables import write_partitions
+from stockpulse.sources.tables import write_partition
 
 
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +62,12 @@ def restock_cost_by_category(spark: SparkSession, data_dir: str, as_of=None) ->
 def save_restock_plan(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> DataFrame:
     """Write the plan table for the as-of date under ``out_dir``, replacing an earlier run for that date."""
     a = as_of_value(as_of)
-    plan = restock_plan(spark, data_dir, a).withColumn("as_of_date", F.lit(a.day))
-    write_partitions(plan, out_dir, ["as_of_date"])
+    write_partition(restock_plan(spark, data_dir, a), out_dir, "as_of_date", a.day.isoformat())
     return spark.read.parquet(out_dir).filter(F.col("as_of_date") == F.lit(a.day)).drop("as_of_date")
 
 
 def save_forecast(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> DataFrame:
     """Store the moving-average forecast for later restock runs, one partition per as-of date."""
     a = as_of_value(as_of)
-    fc = moving_average_forecast(spark, data_dir).withColumn("as_of_date", F.lit(a.day))
-    write_partitions(fc, out_dir, ["as_of_date"])
+    write_partition(moving_average_forecast(spark, data_dir), out_dir, "as_of_date", a.day.isoformat())
     return spark.read.parquet(out_dir).filter(F.col("as_of_date") == F.lit(a.day)).drop("as_of_date")

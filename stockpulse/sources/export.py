@@ -1,9 +1,9 @@
 """CSV export that reads back to the same rows.
 
 Fields are always quoted and quotes are escaped by doubling, so names with
-commas, quotes, line breaks and non-Latin letters survive; an empty quoted
-field is an empty string and an empty unquoted field is null.  The reader
-uses the same options and the exported schema, so types come back exactly.
+commas, quotes, line breaks, outer spaces and non-Latin letters survive.  A
+missing value is written as ``\\N`` and an empty text as nothing; the text
+``\\N`` itself is the one value that cannot be told from null.  The reader uses the same options and the exported schema, so types come back exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ _OPTIONS = {
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "emptyValue": "",
+    "nullValue": r"\N",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

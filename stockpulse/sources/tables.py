@@ -108,6 +108,11 @@ def read_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files")
 
 
+def write_partition(df: DataFrame, path: str, by: str, value: str) -> None:
+    """Make ``df`` the whole content of one partition of the table at ``path``, even if ``df`` is empty."""
+    df.drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")
+
+
 def write_partitions(df: DataFrame, path: str, by: list[str]) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it contains.
 

@@ -78,6 +78,7 @@ _NL = "\ue000"  # stands for a line feed inside a quoted field
 _CR = "\ue001"  # stands for a carriage return inside a quoted field
 _COMMA = "\ue002"  # stands for a comma inside a quoted field
 _QUOTE = "\ue003"  # stands for an escaped quote while unquoting
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -139,15 +140,13 @@ def _typed(text: Column, kind: str) -> Column:
         return text
     if kind == "date":
         return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
-    num = text.try_cast("double")
-    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) < F.lit(9.0e15))
-    if kind in ("bigint", "int"):
-        whole = finite & (num == F.floor(num))
-        limit = 2_147_483_647 if kind == "int" else 9_000_000_000_000_000
-        return F.when(whole & (F.abs(num) <= F.lit(limit)), num.cast(kind))
+    text = F.when(text.rlike(_NUMBER), text)
     if kind == "double":
-        return F.when(finite, num)
-    return F.when(finite, text.try_cast("decimal(38,10)").try_cast(kind))
+        return text.try_cast("double")
+    exact = text.try_cast("decimal(38,10)")
+    if kind in ("bigint", "int"):
+        return F.when(exact == F.floor(exact), exact.try_cast(kind))
+    return exact.try_cast(kind)
 
 
 def _is_excel_name(name: Column) -> Column:

@@ -1,12 +1,9 @@
 """Structured Streaming jobs over the sales feed.
 
-* ``daily_totals_stream``: per-day revenue, units and profit kept current as
-  lines arrive.  Redelivered copies are identical (same ``recorded_at``), so
-  ``dropDuplicatesWithinWatermark`` on ``line_id`` removes them with state
-  bounded by the redelivery window instead of every line id ever seen.  The
-  aggregate is keyed by sale date (a small, calendar-bounded state) and has no
-  event-time watermark, so no line is dropped for arriving late.  Each
-  micro-batch rewrites only the date partitions it changed.
+* ``run_daily_totals``: per-day revenue, units and profit kept current as
+  lines arrive.  Each micro-batch stores its new lines, told by ``line_id``,
+  and recomputes the days it touches from all stored lines of those days.  So
+  lines may arrive in any order, late or more than once, and none is lost.
 * ``late_cutoff_totals_stream``: the same totals, but a line counts only if
   it arrived within a set lateness after the end of its sale day.
 * ``ingest_stream`` / ``restock_plan_stream``: ``foreachBatch`` jobs that
@@ -30,20 +27,19 @@ from pyspark.sql import functions as F
 from stockpulse.functions import AsOf
 from stockpulse.operators import restock as rs_ops
 from stockpulse.operators.inventory import current_inventory
-from stockpulse.operators.sales import LINE_COLUMNS, money_lines
+from stockpulse.operators.kpis import daily_totals
+from stockpulse.operators.sales import LINE_COLUMNS
 from stockpulse.plans.common import moving_average_of_lines
 from stockpulse.sources.tables import (
     SALES_HISTORY,
     conform,
     read_stock_snapshot,
     table_path,
+    write_partition,
     write_partitions,
 )
 from stockpulse.workspace import job_folder
 
-#: How long after a line's arrival a redelivered copy may still show up.
-REDELIVERY_WINDOW = "1 day"
-
 
 def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Sales lines arriving as Parquet files under ``path`` (a folder or one file)."""
@@ -74,29 +70,22 @@ def _run(query_builder, checkpoint: str, trigger_once: bool = True):
 # -- daily totals --------------------------------------------------------------
 
 
-def stream_totals(lines: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Streaming per-date totals of distinct lines (copies counted once)."""
-    dedup = lines.withWatermark("recorded_at", redelivery_window).dropDuplicatesWithinWatermark(["line_id"])
-    return (
-        money_lines(dedup)
-        .groupBy("date")
-        .agg(
-            F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-            F.sum("units_sold").cast("long").alias("units"),
-            F.sum("profit").cast("decimal(38,2)").alias("profit"),
-        )
-    )
-
-
 def run_daily_totals(
     lines: DataFrame, table: str, checkpoint: str, trigger_once: bool = True
 ) -> None:
-    """Keep the daily table at ``table`` current from a stream of sales lines."""
+    """Keep the daily table at ``table`` current from a stream of sales lines.
+
+    The lines themselves are kept beside it, in a folder of the same name with ``_lines`` added.
+    """
+    history = f"{table}_lines"
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        write_partitions(batch.select("revenue", "units", "profit", "date"), table, ["date"])
+    def update(batch: DataFrame, _epoch: int) -> None:
+        dates = append_new_lines(batch, history)
+        if dates:
+            touched = read_history(batch.sparkSession, history).where(F.col("date").isin(dates))
+            write_partitions(daily_totals(touched).select("revenue", "units", "profit", "date"), table, ["date"])
 
-    _run(stream_totals(lines).writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger_once)
+    _run(lines.writeStream.foreachBatch(update), checkpoint, trigger_once)
 
 
 def read_daily_table(spark: SparkSession, table: str) -> DataFrame:
@@ -134,22 +123,20 @@ def stream_daily_totals_late_cutoff(
 # -- stored history, ingest and restock plan ---------------------------------------
 
 
-def append_new_lines(batch: DataFrame, history: str) -> DataFrame:
-    """Append the batch's line ids not yet in ``history`` (partitioned by date); return them.
+def append_new_lines(batch: DataFrame, history: str) -> list:
+    """Append the batch's line ids not yet in ``history`` (partitioned by date); return the batch's dates.
 
-    Only the stored partitions of the batch's dates are read (dynamic
-    partition pruning through the semi-join), so the check stays local to the
-    days a batch touches.
+    The dates, at most one per day of the calendar, go into the filter as
+    literals, so only the stored partitions of those days are read.
     """
     spark = batch.sparkSession
     lines = batch.select(*LINE_COLUMNS).distinct()
-    if _exists(spark, history):
-        dates = lines.select("date").distinct()
-        stored = spark.read.parquet(history).select("line_id", F.col("date").cast("date").alias("date"))
-        stored = stored.join(dates, "date", "left_semi")
+    dates = [row["date"] for row in lines.select("date").distinct().collect()]
+    if dates and _exists(spark, history):
+        stored = spark.read.parquet(history).where(F.col("date").isin(dates))
         lines = lines.join(stored.select("line_id"), "line_id", "left_anti")
     lines.write.mode("append").partitionBy("date").parquet(history)
-    return lines
+    return dates
 
 
 def record_batches(batch: DataFrame, log: str, epoch: int) -> None:
@@ -206,7 +193,7 @@ def run_restock_plan(
         record_batches(batch, log, epoch)
         stored = read_history(spark, history)
         plan = rs_ops.restock_plan(inv, moving_average_of_lines(stored), as_of)
-        write_partitions(plan.withColumn("as_of", F.lit(as_of.day.isoformat())), plans, ["as_of"])
+        write_partition(plan, plans, "as_of", as_of.day.isoformat())
 
     _run(lines.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint"), trigger_once)
 

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockpulse.functions import AsOf, currency_text
 from stockpulse.operators import forecast, restock, risks
@@ -129,3 +130,9 @@ def test_currency_text(spark):
     df = spark.createDataFrame([(Decimal(v),) for v in ("999", "1000", "999999", "1000000", "-5000")], "v decimal(38,2)")
     got = [r[0] for r in df.select(currency_text(df.v)).collect()]
     assert got == ["₹999", "₹1.0K", "₹1000.0K", "₹1.0M", "₹-5,000"]
+
+
+def test_currency_text_rounds_once(spark):
+    values = [("1050000.40",), ("1250000.30",), ("1249999.99",), ("999999.00",)]
+    df = spark.createDataFrame(values, "t string").select(currency_text(F.col("t").cast("decimal(18,2)")))
+    assert [r[0] for r in df.collect()] == ["₹1.1M", "₹1.3M", "₹1.2M", "₹1000.0K"]

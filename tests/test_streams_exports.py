@@ -46,7 +46,7 @@ def test_daily_totals_stream_equals_batch_across_restart(spark, small_dir, scrat
     watched = os.path.join(scratch, "feed")
     os.makedirs(watched)
     table, checkpoint = os.path.join(scratch, "daily"), os.path.join(scratch, "cp")
-    for chunk in (parts[:2], parts[2:]):  # stop after half, restart from the checkpoint
+    for chunk in (parts[:1:-1], parts[1::-1]):  # newest lines first; stop after half, restart from the checkpoint
         for p in chunk:
             stage(watched, p)
         feed.run_daily_totals(feed.sales_stream(spark, watched, files_per_trigger=1), table, checkpoint)
@@ -100,8 +100,11 @@ def test_exports_read_back_unchanged(spark, small_dir, scratch):
     )  # made-up row with commas, quotes, a line break and non-Latin letters
     back = export_csv(odd_name, os.path.join(scratch, "odd"))
     assert back.collect() == odd_name.collect()
+    blanks = spark.createDataFrame([("P1", " Grains  "), ("P2", ""), ("P3", None)], "id string, name string")
+    assert sorted(export_csv(blanks, os.path.join(scratch, "blanks")).collect()) == sorted(blanks.collect())
     sales = exports.export_sales_slice(spark, small_dir, out_dir=os.path.join(scratch, "sales"))
-    assert sales.count() == read_sales_history(spark, small_dir).select("line_id").distinct().count()
+    want = distinct_lines(read_sales_history(spark, small_dir), sales.columns)
+    assert sales.exceptAll(want).count() == 0 and want.exceptAll(sales).count() == 0
 
 
 def test_saved_tables_replace_their_own_partitions(spark, small_dir, scratch):
@@ -115,3 +118,11 @@ def test_saved_tables_replace_their_own_partitions(spark, small_dir, scratch):
     risks_out = os.path.join(scratch, "risks")
     n = dashboard.save_risks(spark, small_dir, risks_out).count()
     assert dashboard.save_risks(spark, small_dir, risks_out).count() == n
+
+
+def test_an_empty_rerun_replaces_its_partition(spark, scratch):
+    from stockpulse.sources.tables import write_partition
+
+    for rows_ in ([(1, "a")], []):
+        write_partition(spark.createDataFrame(rows_, "n long, t string"), scratch + "/t", "day", "2026-03-08")
+    assert spark.read.parquet(scratch + "/t").count() == 0

@@ -94,3 +94,16 @@ def test_merge_prefers_newer_and_uploads_on_ties(spark):
     assert merged["P2"].current_stock == 6 and merged["P2"].source == "snapshot"
     again = {r.product_id: r for r in merge_inventory(merge_inventory(snap, new), new).collect()}
     assert again == merged
+
+
+def test_numbers_keep_their_range_and_form(spark):
+    from pyspark.sql import functions as F
+
+    from stockpulse.sources.uploads import _typed
+
+    # made-up cells: a number beyond nine quadrillion, and texts that only programs read as numbers
+    cells = spark.createDataFrame([("9500000000000000",), ("12d",), ("0x1p3",), ("12.0",), ("1.5",)], "t string")
+    found = cells.select(*[_typed(F.col("t"), k).alias(k[:3]) for k in ("bigint", "double", "decimal(18,2)")]).collect()
+    assert [r["big"] for r in found] == [9_500_000_000_000_000, None, None, 12, None]
+    assert [r["dou"] for r in found] == [9.5e15, None, None, 12.0, 1.5]
+    assert [r["dec"] is None for r in found] == [False, True, True, False, False]
