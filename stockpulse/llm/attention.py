@@ -13,7 +13,8 @@ CLASSES = 48
 #: Units with an own entry in the tables; the others share one per class.
 OWN = 2048
 SIZE = 16
-#: Units scored at a time, and units before them that they can also see.
+#: Units scored at a time, and units before them that they can also see. A unit sees from CONTEXT to
+#: CONTEXT + STRIDE - 1 units back, by its place in the stream, so equal texts get nearly equal scores.
 STRIDE, CONTEXT = 32, 16
 
 
@@ -24,6 +25,8 @@ def unit_classes(units: np.ndarray, size: int, rng: np.random.Generator) -> np.n
     column = np.full(size, -1)
     column[common] = np.arange(len(common))
     seen = np.flatnonzero(counts)
+    if not len(seen):
+        return rng.integers(0, CLASSES, size)
     row = np.zeros(size, dtype=np.int64)
     row[seen] = np.arange(len(seen))
     profile = np.zeros((len(seen), 2 * len(common)), dtype=np.float32)

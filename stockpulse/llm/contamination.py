@@ -92,7 +92,7 @@ def find_matches(index: PositionalIndex, items: DataFrame, folder: str, window:
     """(row, item_id, first, last): runs of corpus words that match ``window`` or more words of an item.
 
     An item with fewer words must occur whole. With ``slop`` above 0 each word may stand up to so many
-    places before or after its own, so passages with a word added, dropped or moved match too.
+    places before or after its own, so passages with a word added or two swapped match too.
     """
     item = ["item_id", "version"]
     counts = index.postings.groupBy("term_id").count()
