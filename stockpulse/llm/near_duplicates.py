@@ -11,8 +11,11 @@ Keys only propose. A link counts when the full shingle sets confirm it:
 2. A node of whose shingles too few occur in any other candidate can have no link and leaves.
 3. Within each table key, all nodes are compared with the smallest and the largest one.
 4. Nodes of a key that are still apart are compared with each other, unless their counts of shared
-   shingles rule a link out. Nodes that are already connected need no comparison, so the number of
-   pairs doesn't grow with the square of a group of copies, and no group is capped.
+   shingles or their parity bits rule a link out. Nodes that are already connected need no comparison,
+   so the number of pairs doesn't grow with the square of a group of copies, and no group is capped.
+
+The parity bits of a set tell for each of 1,024 slots whether an odd number of its shingles falls there. A
+shingle that only one of two sets has flips one bit, so two sets differ in at least as many shingles as bits.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from stockpulse.llm.words import split_words
 COLLECTION = 8
 #: Odd multipliers for the minhashes and for mixing.
 MULTIPLIERS = np.random.default_rng(17).integers(0, 1 << 63, size=(4 * COLLECTION, 1), dtype=np.uint64) * 2 + 1
+#: Slots of a set's parity bits, 64 to a long.
+SLOTS = 1024
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,16 +91,21 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """(node, items): the full shingle set of each document."""
+    """(node, items, parity): the full shingle set of each document and its parity bits."""
+
+    def odd_slots(items: np.ndarray) -> np.ndarray:
+        odd = np.bincount((items % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) & 1
+        return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             sets = list(shingle_sets(batch["text"], shingle))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             items = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], items], ["node", "items"])
+            bits = pa.array([odd_slots(s) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], items, bits], ["node", "items", "parity"])
 
-    return texts(docs).mapInArrow(collect, "node long, items array<long>")
+    return texts(docs).mapInArrow(collect, "node long, items array<long>, parity array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -171,11 +181,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     placed = members.join(ends, "key").join(groups, "node", "left").select("key", "node", "low", "size", "shared", own.alias("group"))
     low = groups.select(F.col("node").alias("low"), F.col("group").alias("low_group"))
     apart = placed.join(low, "low", "left").where("group <> coalesce(low_group, low)")
-    x, y = apart.alias("x"), placed.alias("y")
-    most = F.least("x.shared", "y.shared")
+    bits = sets.select("node", "parity")
+    x = apart.join(bits, "node").alias("x")
+    y = placed.join(apart.select("key").distinct(), "key", "left_semi").join(bits, "node").alias("y")
+    most, both = F.least("x.shared", "y.shared"), F.col("x.size") + F.col("y.size")
+    flipped = sum(F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(SLOTS // 64))
     second = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
-               & (100 * most >= percent * (F.col("x.size") + F.col("y.size") - most)))
+               & (100 * most >= percent * (both - most))
+               & ((100 + percent) * flipped <= (100 - percent) * both))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
