@@ -59,15 +59,16 @@ def series_sums(daily: DataFrame, last_rows: int) -> DataFrame:
 def moving_average(daily: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Seven-row moving-average forecast and whole-history trend per product.
 
-    ``daily`` is ``daily_units(lines)`` (with ``first``), so names and
-    categories come from each product's earliest line.
+    ``daily`` is ``daily_units(lines)``.  With its ``first``, names and
+    categories come from each product's earliest line; without it, the
+    result has neither.
     """
     s = series_sums(daily, policy.moving_average_rows)
+    names = [F.col(f"name.{c}").alias(c) for c in ("product_name", "category") if "name" in s.columns]
     m = F.col("recent_mean")
     return s.select(
         "product_id",
-        F.col("name.product_name").alias("product_name"),
-        F.col("name.category").alias("category"),
+        *names,
         half_even(m, 2).alias("forecast_daily"),
         half_even(m * F.lit(7.0), 1).alias("forecast_7d"),
         half_even(m * F.lit(14.0), 1).alias("forecast_14d"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions import AsOf, currency_text, days_until_expiry
 from stockpulse.operators.inventory import days_of_stock, stock_status_expr, stock_value
 from stockpulse.operators.ordering import with_position
-from stockpulse.operators.sales import money_lines
+from stockpulse.operators.sales import money_lines, revenue_lines
 from stockpulse.policy import DEFAULT_POLICY, Policy
 
 _MONEY = "decimal(38,2)"
@@ -98,7 +98,7 @@ def value_by_category(inv: DataFrame) -> DataFrame:
 def revenue_by_category(recent: DataFrame) -> DataFrame:
     """Recent revenue per non-null category and its share of the total."""
     by_cat = (
-        money_lines(recent)
+        revenue_lines(recent, "category")
         .filter(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.sum("revenue").cast(_MONEY).alias("revenue"))

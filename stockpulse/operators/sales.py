@@ -37,6 +37,12 @@ LINE_COLUMNS = [
 
 #: Columns most jobs need from a sales line.
 CORE_COLUMNS = ["date", "product_id", "product_name", "category", "units_sold"]
+#: Columns of the demand series alone.
+UNIT_COLUMNS = ["date", "product_id", "units_sold"]
+#: Columns that a line's units, revenue and profit are computed from.
+AMOUNT_COLUMNS = ["units_sold", "cost_price", "selling_price", "revenue", "profit"]
+#: Columns that a line's revenue is computed from.
+REVENUE_COLUMNS = ["units_sold", "selling_price", "revenue"]
 MONEY_COLUMNS = CORE_COLUMNS + ["cost_price", "selling_price", "revenue", "profit"]
 
 
@@ -84,15 +90,20 @@ def enrich_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def revenue_lines(lines: DataFrame, key: str) -> DataFrame:
+    """``key`` and revenue of each line, ready to sum: null revenue counts 0."""
+    return lines.select(key, F.coalesce(line_revenue(), F.lit(0).cast("decimal(38,2)")).alias("revenue"))
+
+
 def money_lines(lines: DataFrame) -> DataFrame:
-    """Lines with revenue, profit and units ready to sum: null terms count 0."""
+    """Lines with revenue, profit and units ready to sum: null terms count 0.
+
+    Of the line id, date, product, name and category it keeps those that ``lines`` has.
+    """
     zero = F.lit(0).cast("decimal(38,2)")
+    kept = ["line_id", "date", "product_id", "product_name", "category"]
     return lines.select(
-        "line_id",
-        "date",
-        "product_id",
-        "product_name",
-        "category",
+        *[c for c in kept if c in lines.columns],
         F.coalesce(F.col("units_sold"), F.lit(0)).alias("units_sold"),
         F.coalesce(line_revenue(), zero).alias("revenue"),
         F.coalesce(line_profit(), zero).alias("profit"),
@@ -141,14 +152,26 @@ def daily_units(lines: DataFrame, with_first: bool = True) -> DataFrame:
 
     With ``with_first`` it also keeps ``first``, the (name, category) of the
     day's smallest line id, so the product's earliest line can be found from
-    the series alone (``min_by(first, date)``).
+    the series alone (``min_by(first, date)``).  It holds those of the two
+    columns that ``lines`` has.
     """
     aggs = [F.sum(F.coalesce(F.col("units_sold"), F.lit(0))).alias("units")]
     if with_first:
-        aggs.append(F.min_by(F.struct("product_name", "category"), F.col("line_id")).alias("first"))
+        names = [c for c in ("product_name", "category") if c in lines.columns]
+        aggs.append(F.min_by(F.struct(*names), F.col("line_id")).alias("first"))
     return lines.groupBy("product_id", "date").agg(*aggs)
 
 
+def daily_category_units(lines: DataFrame) -> DataFrame:
+    """The demand series with the category of each product's earliest line."""
+    first = F.min_by(F.col("first"), F.col("date")).over(Window.partitionBy("product_id"))
+    return (
+        daily_units(lines)
+        .withColumn("first", first)
+        .select("product_id", "date", F.col("first.category").alias("category"), "units")
+    )
+
+
 def product_names(daily: DataFrame) -> DataFrame:
     """Per product: name and category of its earliest line, from ``daily_units`` rows."""
     first = daily.groupBy("product_id").agg(F.min_by(F.col("first"), F.col("date")).alias("f"))

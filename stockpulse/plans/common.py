@@ -8,7 +8,7 @@ from stockpulse.functions import AsOf
 from stockpulse.operators.inventory import current_inventory
 from stockpulse.operators.sales import (
     CORE_COLUMNS,
-    MONEY_COLUMNS,
+    UNIT_COLUMNS,
     daily_units,
     distinct_lines,
     recent_lines,
@@ -29,11 +29,16 @@ def sales_lines(spark: SparkSession, data_dir: str, columns: list[str] | None =
 
 
 def recent_sales_lines(
-    spark: SparkSession, data_dir: str, as_of: AsOf, days: int, columns: list[str] | None = None
+    spark: SparkSession, data_dir: str, as_of: AsOf, days: int, columns: list[str]
 ) -> DataFrame:
     """Distinct lines of the last ``days`` days; the date filter reaches the Parquet scan."""
     raw = read_sales_history(spark, data_dir)
-    return distinct_lines(recent_lines(raw, as_of.window_start(days)), columns or MONEY_COLUMNS)
+    return distinct_lines(recent_lines(raw, as_of.window_start(days)), columns)
+
+
+def unit_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product and date, without names: the scan reads only line id, date, product and units."""
+    return daily_units(sales_lines(spark, data_dir, UNIT_COLUMNS), with_first=False)
 
 
 def as_of_value(as_of) -> AsOf:

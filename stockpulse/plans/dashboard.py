@@ -10,11 +10,11 @@ from stockpulse.operators import inventory as inv_ops
 from stockpulse.operators import kpis
 from stockpulse.operators import risks as risk_ops
 from stockpulse.operators.inventory import nan_to_null, stock_status_expr, stock_value
-from stockpulse.operators.sales import MONEY_COLUMNS, daily_units, money_lines
+from stockpulse.operators.sales import AMOUNT_COLUMNS, MONEY_COLUMNS, REVENUE_COLUMNS, daily_category_units, revenue_lines
 from stockpulse.operators.sales import daily_product_sales as daily_sales_op
 from stockpulse.operators.sales import enrich_sales as enrich
-from stockpulse.plans.common import as_of_value, inventory, recent_sales_lines, sales_lines
-from stockpulse.plans.planning import moving_average_forecast
+from stockpulse.plans.common import as_of_value, inventory, recent_sales_lines, sales_lines, unit_series
+from stockpulse.plans.planning import demand_forecast
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.tables import read_sales_history, read_stock_snapshot, write_partition, write_partitions
 
@@ -90,7 +90,7 @@ def inventory_quality_report(spark: SparkSession, data_dir: str, as_of=None) ->
 def inventory_kpis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The KPI record of the dashboard header."""
     a = as_of_value(as_of)
-    recent = recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days)
+    recent = recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days, AMOUNT_COLUMNS)
     inv = inventory(spark, data_dir, ["current_stock", "reorder_point", "cost_price", "expiry_date"])
     return kpis.dashboard_kpis(inv, recent, a)
 
@@ -139,9 +139,9 @@ def category_health(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("risks"))
     )
-    recent = recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days)
+    recent = recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days, ["product_id", *REVENUE_COLUMNS])
     # Sales are reduced to one row per product before meeting the inventory.
-    per_product = money_lines(recent).groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
+    per_product = revenue_lines(recent, "product_id").groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
     revenue_part = (
         per_product.join(cat.select("product_id", "category"), "product_id")
         .groupBy("category")
@@ -166,7 +166,7 @@ def category_health(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def forecast_vs_planner_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast daily demand against the planner's rate for each stocked product."""
-    fc = moving_average_forecast(spark, data_dir).select("product_id", "forecast_daily")
+    fc = demand_forecast(spark, data_dir).select("product_id", "forecast_daily")
     inv = inventory(spark, data_dir, ["avg_daily_sales"]).select(
         "product_id", nan_to_null(F.col("avg_daily_sales")).alias("planner_rate")
     )
@@ -200,12 +200,17 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and profit per day over the whole history."""
-    return kpis.daily_totals(sales_lines(spark, data_dir, MONEY_COLUMNS))
+    return kpis.daily_totals(sales_lines(spark, data_dir, ["date", *AMOUNT_COLUMNS]))
+
+
+def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product and date with the product's category."""
+    return daily_category_units(sales_lines(spark, data_dir, ["date", "product_id", "category", "units_sold"]))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean units per product-day by category and weekday."""
-    return kpis.weekday_profile(daily_product_sales(spark, data_dir))
+    return kpis.weekday_profile(category_series(spark, data_dir))
 
 
 def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +229,8 @@ def sales_extent(spark: SparkSession, data_dir: str, category: str | None = None
 def revenue_by_category(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Last-seven-days revenue per category and its share."""
     a = as_of_value(as_of)
-    return kpis.revenue_by_category(recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days))
+    columns = ["category", *REVENUE_COLUMNS]
+    return kpis.revenue_by_category(recent_sales_lines(spark, data_dir, a, DEFAULT_POLICY.recent_days, columns))
 
 
 def redelivered_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,13 +262,13 @@ def unsold_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_sold_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Recorded last-sold date against the feed's last day with units sold."""
-    daily = daily_units(sales_lines(spark, data_dir), with_first=False)
+    daily = unit_series(spark, data_dir)
     return audit.last_sold_reconciliation(inventory(spark, data_dir), daily, as_of_value(as_of))
 
 
 def approx_daily_units_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of daily units per product, by category."""
-    return approx.daily_units_quantiles(daily_product_sales(spark, data_dir))
+    return approx.daily_units_quantiles(category_series(spark, data_dir))
 
 
 def approx_products_sold_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

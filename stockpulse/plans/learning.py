@@ -21,7 +21,7 @@ from stockpulse.operators import forecast as fc_ops
 from stockpulse.operators import learning as ml
 from stockpulse.operators import restock as rs_ops
 from stockpulse.operators.sales import daily_units, product_names
-from stockpulse.plans.common import as_of_value, inventory, sales_lines
+from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
 from stockpulse.plans.planning import moving_average_forecast
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.tables import table_path
@@ -51,10 +51,8 @@ def _table_version(path: str) -> tuple:
 
 def daily_series(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
     """Units per product and date from distinct lines, optionally only up to ``until``."""
-    lines = sales_lines(spark, data_dir)
-    if until is not None:
-        lines = lines.filter(F.col("date") <= F.lit(until))
-    return daily_units(lines)
+    daily = unit_series(spark, data_dir)
+    return daily if until is None else daily.filter(F.col("date") <= F.lit(until))
 
 
 def training_features(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import forecast as fc_ops
 from stockpulse.operators import restock as rs_ops
-from stockpulse.operators.sales import daily_units
-from stockpulse.plans.common import as_of_value, inventory, moving_average_of_lines, sales_lines
+from stockpulse.plans.common import as_of_value, inventory, moving_average_of_lines, sales_lines, unit_series
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.tables import write_partition
 
@@ -22,16 +21,21 @@ def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return moving_average_of_lines(sales_lines(spark, data_dir), DEFAULT_POLICY)
 
 
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moving-average forecast without product names, for jobs that take those from the inventory."""
+    return fc_ops.moving_average(unit_series(spark, data_dir), DEFAULT_POLICY)
+
+
 def restock_plan(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """What to order today, ranked by urgency, from the moving-average forecast."""
     a = as_of_value(as_of)
-    fc = moving_average_forecast(spark, data_dir)
+    fc = demand_forecast(spark, data_dir)
     return rs_ops.order_plan(rs_ops.restock_plan(inventory(spark, data_dir), fc, a))
 
 
 def product_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-history trend label and slope per product."""
-    return fc_ops.product_trends(daily_units(sales_lines(spark, data_dir)))
+    return fc_ops.product_trends(unit_series(spark, data_dir))
 
 
 def top_demand(spark: SparkSession, data_dir: str) -> DataFrame:
