@@ -9,7 +9,6 @@ sales table therefore trains a new model.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import threading
 
 from pyspark.ml import PipelineModel
@@ -35,18 +34,11 @@ _fitted: dict[tuple, PipelineModel] = {}
 _lock = threading.Lock()
 
 
-def _table_version(path: str) -> tuple:
-    total, latest = 0, 0.0
-    if os.path.isdir(path):
-        for root, _dirs, files in os.walk(path):
-            for f in files:
-                st = os.stat(os.path.join(root, f))
-                total += st.st_size
-                latest = max(latest, st.st_mtime)
-    elif os.path.exists(path):
-        st = os.stat(path)
-        total, latest = st.st_size, st.st_mtime
-    return total, latest
+def table_version(spark: SparkSession, path: str) -> tuple:
+    """Number, size, latest change and a checksum of a table's files, on any storage Spark can read."""
+    files = spark.read.format("binaryFile").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"), F.sum(mark)).first())
 
 
 def daily_series(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
@@ -66,8 +58,7 @@ def demand_model(
     """The fitted model and its (cached) training rows, fitting at most once per key."""
     params = dict(MODEL_SETTINGS if settings is None else settings)
     path = table_path(data_dir, "sales_history")
-    key = (os.path.abspath(path), _table_version(path), until, tuple(sorted(params.items())),
-           spark.sparkContext.applicationId)
+    key = (path, table_version(spark, path), until, tuple(sorted(params.items())), spark.sparkContext.applicationId)
     train = training_features(spark, data_dir, until).persist()
     with _lock:
         model = _fitted.get(key)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import learning as ml
 from stockpulse.operators.sales import daily_units
+from stockpulse.plans import learning
 
 SALES = "line_id long, date date, product_id string, product_name string, category string, units_sold long"
 START = dt.date(2025, 11, 3)  # a Monday
@@ -49,3 +50,12 @@ def test_model_beats_moving_average_on_weekly_pattern(spark):
     ma = last7.groupBy("product_id").agg(F.avg("units").alias("ma"))
     ma_err = actual.join(ma, "product_id").agg(F.avg(F.abs(F.col("ma") - F.col("actual")))).first()[0]
     assert model_err < ma_err / 2
+
+
+def test_table_version_follows_the_files(spark, tmp_path):
+    path = f"file:{tmp_path}/sales_history.parquet"
+    spark.range(5).write.parquet(path)
+    before = learning.table_version(spark, path)
+    assert learning.table_version(spark, path) == before
+    spark.range(5).write.mode("overwrite").parquet(path)
+    assert learning.table_version(spark, path) != before
