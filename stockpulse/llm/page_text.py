@@ -70,8 +70,8 @@ BREAKS = set(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose content is no text of the page.
-SKIPPED = set("head script style noscript template iframe object svg math canvas audio video select textarea button title".split())
+#: Elements whose content is no text of the page. A head needs no end tag; what it holds is in this list.
+SKIPPED = set("script style noscript template iframe object svg math canvas audio video select textarea button title".split())
 #: Parts of a page that hold no article text, by tag, by role and by a word of a class or id.
 OTHER_TAGS = {"nav", "aside", "footer", "form", "dialog", "menu"}
 OTHER_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
@@ -80,11 +80,18 @@ OTHER_WORDS = set(
     "disqus footer login menu modal nav navbar navigation newsletter notice notification pager pagination popup promo "
     "promotion recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names of a class that say an element holds the page or its text, and words by which a name tells of the
+#: layout: "post comments-open" and "has-sidebar" are no comments and no sidebar.
+TEXT_NAMES = set("article container content entry hentry layout main page post site story wrap wrapper".split())
+LAYOUT_WORDS = {"has", "no", "with", "without"}
 #: Heads of pages; the head of an article belongs to it.
 HEADS = {"header", "masthead", "topbar"}
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+UNQUOTED_END = re.compile(r"""=\s*[^\s"']*\Z""")
+#: Attributes that can tell what part of the page an element is.
+TELLING = {"class", "id", "role", "hidden", "aria-hidden"}
 
 
 @dataclass
@@ -96,16 +103,86 @@ class Block:
     other: bool
 
 
-def part_of(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element opens an article part, and whether it opens another part."""
+@dataclass(eq=False)
+class Element:
+    """An open or closed element. ``article`` and ``other`` also hold for all that is in it."""
+
+    tag: str
+    parent: Element | None = None
+    #: Opens an article part, and stands in one.
+    opens: bool = False
+    article: bool = False
+    #: Is another part by tag, role or being hidden, or stands in one.
+    other: bool = False
+    #: Words of its class or id that speak for another part, and how many elements from the root on have such.
+    names: frozenset[str] = frozenset()
+    level: int = 0
+    #: Words outside links that no such element inside it holds.
+    words: int = 0
+
+
+def told(attributes: str) -> dict[str, str]:
+    """The telling attributes of a tag; the first of a name counts."""
+    found = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() in TELLING:
+            found.setdefault(name.lower(), value.strip("\"'").lower())
+    return found
+
+
+def opened(tag: str, attributes: dict[str, str], parent: Element) -> Element:
+    """The element that a start tag opens in ``parent``."""
     if tag in ("body", "html"):
-        return False, False
-    found = {k.lower(): (v or "true").strip("\"'").lower() for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}"))
-    other = tag in OTHER_TAGS or found.get("role") in OTHER_ROLES or not names.isdisjoint(OTHER_WORDS)
-    other |= "hidden" in found or found.get("aria-hidden") == "true"
-    other |= not in_article and (tag == "header" or not names.isdisjoint(HEADS))
-    return tag in ("article", "main") or found.get("role") in ("main", "article"), other
+        return Element(tag, parent, False, parent.article, parent.other, level=parent.level)
+    role, names = attributes.get("role"), set()
+    whole = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    for name in whole:
+        words = set(re.split(r"[^a-z]+", name))
+        if words.isdisjoint(LAYOUT_WORDS):
+            names |= words
+    heads = not parent.article and not names.isdisjoint(HEADS)
+    names &= OTHER_WORDS
+    if not TEXT_NAMES.isdisjoint(whole):
+        names &= set(whole)
+    other = tag in OTHER_TAGS or role in OTHER_ROLES or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    other |= heads or (tag == "header" and not parent.article)
+    opens = tag in ("article", "main") or role in ("main", "article")
+    return Element(
+        tag, parent, opens, parent.article or opens, parent.other or other, frozenset(names), parent.level + bool(names)
+    )
+
+
+def settle(blocks: list[Block], places: list[Element], articles: list[Element]) -> None:
+    """Mark the blocks in parts that a class or id names as another part, such as comments.
+
+    Such names don't count for the page's article and the elements around it. The article is that of
+    ``articles`` in the fewest named parts, without those that have less than a tenth of the largest one's
+    text. The first of ``articles`` is the page itself, whose text may stand in no article part.
+    """
+    if not any(place.level for place in places):
+        return
+    for block, place in zip(blocks, places):
+        inside: Element | None = place
+        while inside:
+            inside.words += 0 if block.other else round(block.words * (1 - block.linked))
+            inside = None if inside.names else inside.parent
+    found = [e for e in articles if not e.other and e.words]
+    most = max((e.words for e in found), default=0)
+    found = [e for e in found if 10 * e.words >= most]
+    best = min(found, key=lambda e: (e.level, -e.words), default=None)
+    cleared = set()
+    for article in found:
+        # Pages with several articles name them alike.
+        if article.level == best.level and article.names == best.names:
+            inside = article
+            while inside:
+                cleared.add(inside)
+                inside = inside.parent
+    for block, place in zip(blocks, places):
+        inside = place
+        while inside and not block.other:
+            block.other = bool(inside.names) and inside not in cleared
+            inside = inside.parent
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -113,7 +190,9 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[str] = []
     links: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack, places = [Element("")], []
+    articles = stack[:]
+    endless: set[str] = set()
     in_link, at = False, 0
 
     def add(text: str) -> None:
@@ -125,7 +204,8 @@ def text_blocks(page: str) -> list[Block]:
         words = html.unescape("".join(pieces)).split()
         if words:
             linked = len(html.unescape("".join(links)).split()) / len(words)
-            blocks.append(Block(" ".join(words), len(words), min(1.0, linked), stack[-1][1], stack[-1][2]))
+            blocks.append(Block(" ".join(words), len(words), min(1.0, linked), stack[-1].article, stack[-1].other))
+            places.append(stack[-1])
         pieces.clear()
         links.clear()
 
@@ -133,9 +213,16 @@ def text_blocks(page: str) -> list[Block]:
         add(page[at : found.start()])
         at = found.end()
         tag = (found[2] or "").lower()
-        if tag in SKIPPED and not found[1]:
+        if tag in SKIPPED:
+            if found[1] or tag in endless or (found[3].endswith("/") and not UNQUOTED_END.search(found[3])):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if end:
+                at = end.end()
+            elif tag in ("script", "style"):  # code to the end of the page
+                at = len(page)
+            else:
+                endless.add(tag)
         elif tag == "a":
             in_link = not found[1]
             if links:
@@ -146,14 +233,22 @@ def text_blocks(page: str) -> list[Block]:
             close()
             in_link = False
             if found[1]:
-                opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-                if opened:
-                    del stack[opened:]
-            elif tag not in ("p", "li", "hr", "td", "tr", "dt", "dd") or ATTRIBUTE.search(found[3]):
-                article, other = part_of(tag, found[3], stack[-1][1])
-                stack.append((tag, stack[-1][1] or article, stack[-1][2] or other))
+                start = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
+                if start:
+                    del stack[start:]
+                continue
+            if stack[-1].tag == "p":  # any block ends a paragraph
+                stack.pop()
+            attributes = told(found[3]) if found[3] else {}
+            if attributes or tag not in ("p", "li", "hr", "td", "tr", "dt", "dd"):
+                stack.append(opened(tag, attributes, stack[-1]))
+                if stack[-1].opens:
+                    articles.append(stack[-1])
+                if tag == "hr":
+                    stack.pop()
     add(page[at:])
     close()
+    settle(blocks, places, articles)
     return blocks
 
 

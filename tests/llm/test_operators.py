@@ -19,7 +19,7 @@ from stockpulse.llm.fingerprints import code_points, common_extension, fingerpri
 from stockpulse.llm.language_model import score_texts
 from stockpulse.llm.near_duplicates import near_duplicates
 from stockpulse.llm.packing import pack_documents
-from stockpulse.llm.page_text import extract_text
+from stockpulse.llm.page_text import extract_text, features, text_blocks, trained_tree
 from stockpulse.llm.quality import score_quality
 from stockpulse.llm.token_files import TokenFile, read_documents, write_token_files
 from stockpulse.llm.toxicity import BlockMaxIndex, score_toxicity
@@ -171,6 +171,26 @@ def test_page_text_and_urls(spark):
     assert found == {1: ("a.b.org", "/x", "b.org/x", "allow"), 2: ("", "", None, "allow"), 3: ("", "", None, "allow")}
 
 
+@pytest.mark.parametrize("before, after", [
+    ("<body><div style='overflow:hidden' data-id=share><article>", "</article></div>"),
+    ("<body><article class='post comments-open'>", "</article>"),
+    ("<body><main><h1>Title</h1><article class='post share'>", "</article></main>"),
+    ("<body><div class='sidebar-right'><article>", "</article></div>"),
+    ("<body><div class='post comments-open'>", "</div>"),
+    ("<body><div class=has-sidebar>", "</div>"),
+    ("<head><title>t</title><meta charset=utf-8><body><article>", "</article>"),
+    ("<body><article><svg/><iframe src='x' />", "</article>"),
+    ("<body><article><canvas>", "</article>"),
+    ("<body><p class=share>Share<article>", "</article>"),
+])
+def test_articles_on_odd_pages_are_kept_whole(before, after):
+    first, second = passage(1, 60), passage(2, 60)
+    comments = f"<div class=comments><article class=comment><p>{passage(3, 90)}</article></div><div hidden>{passage(4, 60)}</div>"
+    blocks = text_blocks(f"<html>{before}<p>{first}<p>{second}</p>{after}{comments}")
+    text = " ".join(b.text for b, keep in zip(blocks, trained_tree().predict(features(blocks))) if keep)
+    assert text.removeprefix("Title ") == f"{first} {second}"
+
+
 def test_empty_tables(spark, scratch, vocabulary):
     none = frame(spark, [], "doc_id long, text string")
     labels = frame(spark, [], "doc_id long, quality int, toxic int")
