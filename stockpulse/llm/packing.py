@@ -1,8 +1,8 @@
 """Documents packed into training sequences next to documents on the same subject.
 
-Each document is cut into whole sequences and a rest. The rests are dealt over shards of a few thousand
-documents, and every shard builds a BM25 inverted index of its own, with document frequencies counted over
-the whole corpus. The longest rest that is still unused opens a sequence; its nearest unused neighbours
+Each document is cut into whole sequences and a rest. The rests are dealt by the subject of their documents
+over shards of a few thousand (``subjects.py``), and every shard builds a BM25 inverted index of its own,
+with document frequencies counted over the whole corpus. The longest rest that is still unused opens a sequence; its nearest unused neighbours
 fill it, best match first. The gap that remains takes the beginning of the next neighbour, whose remainder
 stays available, so only the last sequence of a shard is padded.
 """
@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.llm.corpus import run_folder, steps, stored, texts
+from stockpulse.llm.subjects import SAMPLED, SubjectShards, placed, projection
 from stockpulse.llm.words import word_bpe
 
 #: Tokens of the documents that share a shard, on average.
@@ -41,13 +43,14 @@ def crc(ids: np.ndarray) -> int:
 def encoded(docs: DataFrame, vocabulary: str, end_id: int, length: int) -> DataFrame:
     """Per document its token count, the checksums of its whole sequences and the ids of its rest.
 
+    A document with whole sequences also has ``terms``, its distinct ids; others have all in the rest.
     The last row of each task has no document but ``frequencies``: how many of the task's documents have
     each id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = pa.schema([
         ("doc_id", pa.int64()), ("doc_tokens", pa.int64()), ("whole", pa.list_(pa.int64())), ("rest", pa.binary()),
-        ("frequencies", pa.list_(pa.struct([("id", pa.int32()), ("n", pa.int64())]))),
+        ("terms", pa.binary()), ("frequencies", pa.list_(pa.struct([("id", pa.int32()), ("n", pa.int64())]))),
     ])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,20 +63,62 @@ def encoded(docs: DataFrame, vocabulary: str, end_id: int, length: int) -> DataF
             rows = []
             for doc_id, start, end in zip(batch["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 own = ids[start:end]
-                frequencies[np.unique(own)] += 1
+                distinct = np.unique(own)
+                frequencies[distinct] += 1
                 cut = len(own) // length * length
                 whole = [crc(own[k : k + length]) for k in range(0, cut, length)]
-                rows.append((doc_id, len(own), whole, own[cut:].astype(kind).tobytes(), None))
+                terms = distinct.astype("<u4").tobytes() if cut else None
+                rows.append((doc_id, len(own), whole, own[cut:].astype(kind).tobytes(), terms, None))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
         used = np.flatnonzero(frequencies)
         counts = [{"id": int(k), "n": int(frequencies[k])} for k in used]
         yield pa.RecordBatch.from_pylist([{"frequencies": counts}], schema=schema)
 
     return texts(docs).mapInArrow(
-        encode, "doc_id long, doc_tokens long, whole array<long>, rest binary, frequencies array<struct<id: int, n: long>>"
+        encode,
+        "doc_id long, doc_tokens long, whole array<long>, rest binary, terms binary, frequencies array<struct<id: int, n: long>>",
     )
 
 
+def rest_ids(data: bytes, tokens: int, length: int) -> np.ndarray:
+    """The ids of a rest, which take two or four bytes each."""
+    return np.frombuffer(data, dtype=f"<u{len(data) // (tokens % length)}")
+
+
+def with_shards(table: DataFrame, idf: Broadcast, length: int, n_docs: int, shards: int) -> DataFrame:
+    """The documents of an ``encoded`` table, each with the ``shard`` of its subject."""
+    docs = table.where("doc_tokens > 0").select("doc_id", "doc_tokens", "whole", "rest", "terms")
+    if shards == 1:
+        return docs.drop("terms").withColumn("shard", F.lit(0).cast("long"))
+
+    def places(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+        columns = (batch[name].to_pylist() for name in ("terms", "rest", "doc_tokens"))
+        return placed([np.frombuffer(t, "<u4") if t else np.unique(rest_ids(r, n, length)) for t, r, n in zip(*columns)], weights)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = projection(idf.value)
+        for batch in batches:
+            rows = [place.tobytes() for place in places(batch, weights)]
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch["doc_tokens"]], ["place", "doc_tokens"])
+
+    share = min(1.0, shards * SAMPLED / n_docs)
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "rest"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = sample.mapInArrow(sampled, "place binary, doc_tokens long").orderBy("place").toArrow()
+    points = np.frombuffer(b"".join(found["place"].to_pylist()), dtype=np.float32).reshape(found.num_rows, -1)
+    weights = found["doc_tokens"].to_numpy() % length + 1.0
+    tree = docs.sparkSession.sparkContext.broadcast(SubjectShards(points, weights, weights.sum() / shards))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = projection(idf.value)
+        for batch in batches:
+            shard = tree.value.of(places(batch, weights), batch["hash"].to_numpy())
+            columns = ["doc_id", "doc_tokens", "whole", "rest"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, columns), pa.array(shard, pa.int64())], [*columns, "shard"])
+
+    hashed = docs.withColumn("hash", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)))
+    return hashed.mapInArrow(deal, "doc_id long, doc_tokens long, whole array<long>, rest binary, shard long")
+
+
 class Neighbours:
     """The BM25 inverted index of one shard."""
 
@@ -173,10 +218,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
                 rows.append((doc_id, k * length, length, value, n_own, first + at, 0))
                 at += 1
         places = [k for k, rest in enumerate(group["rest"].to_pylist()) if rest]
-        rests = []
-        for k in places:
-            data = group["rest"][k].as_py()
-            rests.append(np.frombuffer(data, dtype=f"<u{len(data) // (tokens[k] % length)}"))
+        rests = [rest_ids(group["rest"][k].as_py(), tokens[k], length) for k in places]
         for sequence in packed(rests, idf.value, mean_length, length):
             offset = 0
             for doc, start, end in sequence:
@@ -187,8 +229,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, length: int =
             at += 1
         return pa.table([pa.array(c, kind) for c, kind in zip(zip(*rows), PIECES.values())], names=list(PIECES))
 
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("long").alias("shard")
-    return (
-        table.where("doc_tokens > 0").select(shard, "doc_id", "doc_tokens", "whole", "rest")
-        .groupBy("shard").applyInArrow(pack, ", ".join(f"{name} long" for name in PIECES))
-    )
+    return with_shards(table, idf, length, n_docs, shards).groupBy("shard").applyInArrow(pack, ", ".join(f"{name} long" for name in PIECES))

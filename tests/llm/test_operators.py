@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from stockpulse.llm import packing
 from stockpulse.llm.attention import AttentionModel
 from stockpulse.llm.contamination import contamination
 from stockpulse.llm.fingerprints import code_points, common_extension, fingerprints_with_edits, likeness, prefix_hashes
@@ -117,6 +118,21 @@ def test_packing_takes_every_id_once(docs, vocabulary):
     assert (pieces.groupby("sequence_id").length.sum() < 64).sum() <= 1
 
 
+def test_related_documents_share_sequences_in_many_shards(spark, vocabulary, monkeypatch):
+    subjects = [sorted(set(passage(100 + k, 400).split()))[k::12] for k in range(12)]
+    rng = random.Random(4)
+    rows = [(k, " ".join(rng.choices(subjects[k % 12], k=40))) for k in range(480)]
+    rows += [(k, passage(7, 40)) for k in range(480, 720)]  # copies, too many for one shard
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 6000)
+    pieces = pack_documents(frame(spark, rows, "doc_id long, text string"), vocabulary, end_id=1, length=512).toPandas()
+    assert pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum() and pieces.doc_id.nunique() == 720
+    shards = pieces.assign(shard=pieces.sequence_id // 2**32).groupby("shard").length.sum()
+    assert len(shards) > 8 and shards.max() < 3 * 6000
+    own = pieces[pieces.doc_id < 480]
+    most = own.groupby("sequence_id").doc_id.agg(lambda ids: (ids % 12).value_counts().iloc[0]).sum()
+    assert most > 0.8 * len(own)
+
+
 def test_language_model(spark, docs, vocabulary):
     found = {r.doc_id: r for r in score_texts(docs, vocabulary, F.col("doc_id") != 30, sample=20).collect()}
     assert found[0].n_tokens == found[0].n_known == 1 and found[21].n_tokens == 4001
