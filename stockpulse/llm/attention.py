@@ -7,6 +7,8 @@ of its class. Context enters twice: by the unit just before, and by attention ov
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 CLASSES = 48
@@ -16,12 +18,20 @@ SIZE = 16
 #: Units scored at a time, and units before them that they can also see. A unit sees from CONTEXT to
 #: CONTEXT + STRIDE - 1 units back, by its place in the stream, so equal texts get nearly equal scores.
 STRIDE, CONTEXT = 32, 16
+#: Units beside which the others are seen when their classes are made.
+BESIDE = 128
+
+#: Units, the units that follow them, and how often they do.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
+def most_common(counts: np.ndarray, n: int) -> np.ndarray:
+    return np.argsort(-counts, kind="stable")[:n]
 
-def unit_classes(units: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
-    """Class of each of ``size`` units: k-means over the common units they stand beside."""
-    counts = np.bincount(units, minlength=size)
-    common = np.argsort(-counts, kind="stable")[:128]
+
+def unit_classes(pairs: Pairs, counts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Class of each unit: k-means over the common units it stands beside, by ``counts`` of all units."""
+    size, common = len(counts), most_common(counts, BESIDE)
     column = np.full(size, -1)
     column[common] = np.arange(len(common))
     seen = np.flatnonzero(counts)
@@ -30,10 +40,11 @@ def unit_classes(units: np.ndarray, size: int, rng: np.random.Generator) -> np.n
     row = np.zeros(size, dtype=np.int64)
     row[seen] = np.arange(len(seen))
     profile = np.zeros((len(seen), 2 * len(common)), dtype=np.float32)
-    for one, other, shift in ((units[:-1], units[1:], 0), (units[1:], units[:-1], len(common))):
+    first, second, n = pairs
+    for one, other, shift in ((first, second, 0), (second, first, len(common))):
         beside = column[other] >= 0
-        np.add.at(profile, (row[one[beside]], column[other[beside]] + shift), 1)
-    profile = np.sqrt(profile)
+        np.add.at(profile, (row[one[beside]], column[other[beside]] + shift), n[beside].astype(np.float32))
+    np.sqrt(profile, out=profile)
     profile /= np.linalg.norm(profile, axis=1, keepdims=True) + 1e-6
     weight = np.sqrt(counts[seen])[:, None]
     centres = profile[np.argsort(-counts[seen], kind="stable")[:CLASSES]]
@@ -48,30 +59,54 @@ def unit_classes(units: np.ndarray, size: int, rng: np.random.Generator) -> np.n
     return classes
 
 
+def followed(pairs: Pairs, slots: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each slot is followed by each class."""
+    first, second, n = pairs
+    cells = np.bincount(slots[first] * CLASSES + classes[second], n, (OWN + CLASSES) * CLASSES)
+    return cells.reshape(-1, CLASSES)
+
+
 class AttentionModel:
     """``end`` is the unit that closes a text and also stands before its first unit."""
 
     def __init__(self, size: int, end: int):
         self.size, self.end = size, end
 
-    def fit(self, units: np.ndarray, weights: np.ndarray, updates: int = 1200, batch: int = 64) -> AttentionModel:
-        """Train on a stream of texts that each close with ``end``; ``weights`` are counts of all units."""
+    def fit(
+        self,
+        units: np.ndarray,
+        weights: np.ndarray,
+        updates: int = 1200,
+        pairs: Pairs | None = None,
+        successors: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> AttentionModel:
+        """Train on a stream of texts that each close with ``end``; ``weights`` are counts of all units.
+
+        Classes come from ``pairs``, of which those with a common unit matter, and the table of successive
+        units from ``successors``, which counts them by slot and class. Both default to the stream's own.
+        """
         rng = np.random.default_rng(3)
-        self.classes = unit_classes(units, self.size, rng)
+        inputs, targets, _ = self.stream(units)
+        own = inputs, targets, np.ones(len(units))
+        self.classes = unit_classes(pairs or own, weights, rng)
         counts = weights + 0.1
         self.share = np.log(counts / np.bincount(self.classes, counts, CLASSES)[self.classes]).astype(np.float32)
         self.slots = OWN + self.classes
-        own = np.argsort(-np.bincount(units, minlength=self.size), kind="stable")[:OWN]
-        self.slots[own] = np.arange(len(own))
-        inputs, targets, texts = self.stream(units)
-        pairs = np.zeros((OWN + CLASSES, CLASSES))
-        np.add.at(pairs, (self.slots[inputs], self.classes[targets]), 1)
-        overall = pairs.sum(axis=0) + 0.5
-        pairs += 5 * overall / overall.sum()
-        self.tables = {"next": np.log(pairs / pairs.sum(axis=1, keepdims=True)), "out": np.zeros((SIZE, CLASSES))}
+        common = most_common(weights, OWN)
+        self.slots[common] = np.arange(len(common))
+        following = successors(self.slots, self.classes) if successors else followed(own, self.slots, self.classes)
+        overall = following.sum(axis=0) + 0.5
+        following = following + 5 * overall / overall.sum()
+        self.tables = {"next": np.log(following / following.sum(axis=1, keepdims=True)), "out": np.zeros((SIZE, CLASSES))}
         self.tables |= {name: rng.normal(0, 0.3, (OWN + CLASSES, SIZE)) for name in ("query", "key", "value")}
         self.tables["place"] = np.zeros((STRIDE, STRIDE + CONTEXT))
         self.tables = {name: table.astype(np.float32) for name, table in self.tables.items()}
+        return self.train(units, updates)
+
+    def train(self, units: np.ndarray, updates: int, rate: float = 0.01, batch: int = 64) -> AttentionModel:
+        """Improve the tables by ``updates`` steps of falling size over random stretches of a stream."""
+        rng = np.random.default_rng(3)
+        inputs, targets, texts = self.stream(units)
         first = {name: np.zeros_like(t) for name, t in self.tables.items()}
         second = {name: np.zeros_like(t) for name, t in self.tables.items()}
         blocks = len(inputs) // STRIDE
@@ -81,7 +116,7 @@ class AttentionModel:
             for name, g in self.gradients(inputs[part], targets[part], texts[part]).items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
-                size = 0.01 * (1 - step / (updates + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                size = rate * (1 - step / (updates + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 self.tables[name] -= size * first[name] / (np.sqrt(second[name]) + 1e-6)
         return self
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.llm import packing
+from stockpulse.llm import language_model, packing
 from stockpulse.llm.attention import AttentionModel
 from stockpulse.llm.contamination import contamination
 from stockpulse.llm.fingerprints import code_points, common_extension, fingerprints_with_edits, likeness, prefix_hashes
@@ -140,6 +140,15 @@ def test_language_model(spark, docs, vocabulary):
     assert found[24].score == pytest.approx(found[27].score, rel=0.05)  # see CONTEXT: how much a unit sees varies with its place
 
 
+def test_scores_count_rare_words_as_common_ones(docs, vocabulary, monkeypatch):
+    learn = F.col("doc_id") != 30
+    one = {r.doc_id: r for r in score_texts(docs, vocabulary, learn, sample=20).collect()}
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
+    for r in score_texts(docs, vocabulary, learn, sample=20).collect():
+        assert (r.n_tokens, r.n_known) == (one[r.doc_id].n_tokens, one[r.doc_id].n_known)
+        assert (r.base_score, r.score) == pytest.approx((one[r.doc_id].base_score, one[r.doc_id].score), rel=1e-4)
+
+
 def test_attention_sees_only_what_came_before():
     stream = np.random.default_rng(1).integers(0, 50, 3000)
     stream[::97] = 50
