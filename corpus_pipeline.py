@@ -2,13 +2,13 @@
 
 Each stage is a function of (spark, docs, folder): it works on what the stage before kept and returns the
 documents that stay, with their own columns; the last returns the pieces of the packed sequences. A null
-or empty text passes the filters and is kept once per doc_id. ``run`` writes every stage as a Parquet
+or empty text passes the filters. Rows with the same doc_id and text are one document. ``run`` writes every stage as a Parquet
 table in the session's shared checkpoint folder and reads it back for the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.contamination import contamination
@@ -21,31 +21,50 @@ from stockpulse.llm.toxicity import score_toxicity
 from stockpulse.llm.words import tokenizer_text
 
 
+def document_key() -> Column:
+    """What tells a document from others: its id and its text, either of which may be null or repeated."""
+    return F.xxhash64(F.isnull("doc_id"), "doc_id", F.isnull("text"), "text")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` under their keys, for decisions that hold for one document each."""
+    return docs.select(document_key().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose doc_id is in ``rejected``."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents whose key is a doc_id of ``rejected``."""
+    keys = rejected.select(F.col("doc_id").alias("document_key")).distinct()
+    return docs.withColumn("document_key", document_key()).join(keys, "document_key", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
-    scores = score_toxicity(docs, read_table(spark, folder, "labels"), learn=remainder(5) != 0)
+    scores = score_toxicity(docs, read_table(spark, folder, "labels"), learn=remainder(5) != 0, judged=keyed(docs))
     return without(docs, scores.where("score >= 0.5"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely good text than junk. Texts without words are left to later stages."""
-    scores = score_quality(docs, read_table(spark, folder, "labels"), learn=remainder(3) != 1)
+    worded = keyed(docs).where(F.col("text").rlike(r"\S"))
+    scores = score_quality(docs, read_table(spark, folder, "labels"), learn=remainder(3) != 1, judged=worded)
     return without(docs, scores.where("score < 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs).where("NOT kept")).dropDuplicates(["doc_id"])
+    groups = near_duplicates(keyed(docs)).select(F.col("doc_id").alias("document_key"), "component_id").distinct()
+    rows = docs.withColumn("document_key", document_key()).dropDuplicates(["document_key"])
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "document_key")
+    firsts = (
+        rows.select("doc_id", "document_key").join(groups, "document_key")
+        .groupBy("component_id").agg(F.min(order).alias("first")).select("first.document_key")
+    )
+    return rows.join(firsts, "document_key", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
-    return without(docs, contamination(docs, read_table(spark, folder, "benchmark")).where("contaminated"))
+    return without(docs, contamination(keyed(docs), read_table(spark, folder, "benchmark")).where("contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

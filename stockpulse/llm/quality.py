@@ -112,12 +112,15 @@ class ByteCnn:
         return self
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, most: int = 3000) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, learn: Column, most: int = 3000, judged: DataFrame | None = None
+) -> DataFrame:
     """Score every whole text of ``docs``: the probability that its quality label is 1.
 
     The network is trained on at most ``most`` labelled documents for which ``learn`` holds. Returns doc_id
     and score, one row per row of ``docs``; null and empty texts are scored as a block of zeros. Without
     usable labels all scores are those of the untrained network.
+    The rows of ``judged`` are scored if given, those of ``docs`` otherwise.
     """
     model = ByteCnn().fit(*labelled_sample(docs, labels, "quality", learn, most))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -127,4 +130,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, most: int =
             scores = [shared.value.probability(text) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return texts(docs).mapInArrow(judge, "doc_id long, score double")
+    return texts(docs if judged is None else judged).mapInArrow(judge, "doc_id long, score double")

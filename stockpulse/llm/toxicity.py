@@ -178,13 +178,16 @@ class ToxicityModel:
             yield self.score(counts), sorted(self.names[t] for t in counts)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most: int = 6000) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, learn: Column, most: int = 6000, judged: DataFrame | None = None
+) -> DataFrame:
     """Score every whole text of ``docs`` for toxicity.
 
     The examples are at most ``most`` labelled documents for which ``learn`` holds. Returns doc_id, score
     (0 to 1) and evidence (the terms found), one row per row of ``docs``. Null and empty texts, and texts
     without any telling term, get the small share of toxic examples among such texts. Without usable
     labels every text gets that share.
+    The rows of ``judged`` are scored if given, those of ``docs`` otherwise.
     """
     model = ToxicityModel(*labelled_sample(docs, labels, "toxic", learn, most))
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -197,4 +200,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most: int
                 ["doc_id", "score", "evidence"],
             )
 
-    return texts(docs).mapInArrow(judge, "doc_id long, score double, evidence array<string>")
+    return texts(docs if judged is None else judged).mapInArrow(judge, "doc_id long, score double, evidence array<string>")

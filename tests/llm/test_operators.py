@@ -11,8 +11,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockpulse.llm import language_model, packing
 from stockpulse.llm.attention import AttentionModel
 from stockpulse.llm.contamination import contamination
@@ -173,6 +175,19 @@ def test_classifiers_on_held_out_texts(spark):
         assert np.mean([(r.score >= 0.5) == r[label] for r in found]) > 0.95
 
 
+def test_pipeline_decides_by_document_not_by_id(spark, scratch):
+    junk = " ".join(w + "###" for w in passage(5, 60).split())
+    known = [(k, junk + str(k) if k % 2 else passage(k, 60)) for k in range(100, 220)]
+    rows = [(None, passage(1, 60)), (None, passage(2, 60)), (None, junk), (7, passage(3, 60)), (7, passage(4, 60)), (8, None), (9, " ")]
+    rows += [(6, passage(3, 60) + " neu"), (6, passage(3, 60) + " neu")]
+    docs = frame(spark, rows + known, "doc_id long, text string")
+    frame(spark, [(k, 1 - k % 2, 0) for k, _ in known], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    good = corpus_pipeline.drop_low_quality(spark, docs, scratch).where("doc_id IS NULL OR doc_id < 100")
+    assert sorted(map(str, good.collect())) == sorted(str(Row(doc_id=k, text=t)) for k, t in rows if t != junk)
+    once = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows, "doc_id long, text string"), scratch)
+    assert sorted(map(str, once.collect())) == sorted(str(Row(doc_id=k, text=t)) for k, t in rows[:3] + rows[4:8])
+
+
 def test_block_max_search_is_exact():
     rng = np.random.default_rng(2)
     dense = rng.random((500, 20)) * (rng.random((500, 20)) < 0.2) + 0.0
