@@ -17,6 +17,7 @@ from stockpulse.llm.packing import crc, pack_documents
 from stockpulse.llm.page_text import extract_text
 from stockpulse.llm.quality import score_quality
 from stockpulse.llm.token_files import read_documents, write_token_files
+from stockpulse.llm.ranked_search import best_documents
 from stockpulse.llm.toxicity import score_toxicity
 from stockpulse.llm.url_rules import judge_urls
 from stockpulse.llm.words import tokenizer_text
@@ -88,6 +89,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return judged(score_toxicity(docs, labels, learn=remainder(5) != 0), remainder(5) == 0)
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all web pages and its length in code points."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
