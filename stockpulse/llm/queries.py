@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stockpulse.llm.contamination import contamination
 from stockpulse.llm.corpus import read_table, remainder, run_folder
 from stockpulse.llm.fingerprints import fingerprints_with_edits
+from stockpulse.llm.language_id import identify_languages
 from stockpulse.llm.language_model import score_texts
 from stockpulse.llm.near_duplicates import near_duplicates
 from stockpulse.llm.packing import crc, pack_documents
@@ -94,6 +95,14 @@ def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     return best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of all documents; every fifth fold is held out from learning."""
+    found = identify_languages(read_table(spark, folder, "documents"), learn=remainder(5) != 0)
+    return found.select(
+        "doc_id", (remainder(5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score", "refused"
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of all web pages and its length in code points."""
     return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

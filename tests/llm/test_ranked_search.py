@@ -76,7 +76,7 @@ def test_queries_in_several_parts(spark, tables, monkeypatch):
     assert found(spark, docs[:200], items, most=3) == ranked_by_scoring_all(docs[:200], items, 3)
 
 
-def test_most_pairs_are_left_out():
+def test_most_pairs_are_left_out_once_good_documents_are_known():
     docs = [(k, f"common subject{k // 50} word{k}") for k in range(3000)]
     queries = [f"common subject{k} word{50 * k}" for k in range(60)]
     bounds, codes, distinct = ranked_search.split_terms(pa.array(queries))
@@ -88,7 +88,9 @@ def test_most_pairs_are_left_out():
     pairs = [(d, places[t]) for d, text in docs for t in text.split() if t in places]
     rows, terms = np.array(pairs).T
     best.search(np.arange(3000), rows, terms, np.full(len(rows), 1000))
-    assert sum(scored) < 0.2 * 3000 * 60
+    scored.clear()
+    best.search(np.arange(3000, 6000), rows, terms, np.full(len(rows), 1000))
+    assert sum(scored) < 0.1 * 3000 * 60
     assert [-heap[0][1] for _, heap in sorted(zip(best.queries.numbers, best.heaps))] == [50 * k for k in range(60)]
 
 
