@@ -29,7 +29,7 @@ def upload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_upload_files(spark, data_dir)
     inv = up.validation_report(up.parse_files(files, "inventory"))
     sal = up.validation_report(up.parse_files(files, "sales"))
-    return inv.unionByName(sal)
+    return inv.unionByName(sal).unionByName(up.unknown_targets(files))
 
 
 def latest_accepted(parsed: up.ParsedUploads) -> DataFrame:

@@ -108,6 +108,12 @@ def read_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files")
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to the new folder ``path`` and read back, so that later uses don't compute it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partition(df: DataFrame, path: str, by: str, value: str) -> None:
     """Make ``df`` the whole content of one partition of the table at ``path``, even if ``df`` is empty."""
     df.drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")

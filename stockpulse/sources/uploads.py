@@ -1,30 +1,29 @@
 """Parsing and validating uploaded CSV files stored as text in a table.
 
-Each uploaded file is one row (``file_id, target, file_name, uploaded_at,
-content``).  Everything below is a column expression over that row, so files
-are parsed in parallel, one row per task slot, with no shuffle and no Python:
-
-1. A leading byte-order mark is dropped.  Line breaks inside quoted fields
-   are masked by splitting the text on ``"`` and masking breaks in the odd
-   (quoted) segments; the masked text is then split into records on LF/CRLF
-   and blank records are dropped.
-2. The first record is the header; names are trimmed, lower-cased and spaces
-   become underscores.
-3. Every record is split into fields on the unmasked commas and unquoted
-   (``""`` inside quotes is a quote), still inside the file's row, so the
-   file verdict (read error, missing columns, bad dates) needs no second
-   pass.
-4. Accepted files are exploded into one row per data line and the cells are
-   trimmed, null tokens removed and cast by column name.
+Each uploaded file is one row (``file_id, target, file_name, uploaded_at, content``).
+
+1. Each file is read line by line in the task that holds it. A quote opens a field only where the field
+   begins; elsewhere it is text, as in ``5" pipe``. Inside quotes, ``""`` is one quote and commas and line
+   breaks are text. A leading byte-order mark and blank lines are skipped.
+2. Header names are trimmed, lower-cased and spaces become underscores.
+3. One aggregate over the lines gives each file's verdict: read error, missing columns, bad dates.
+4. Lines of accepted files get their types: cells are trimmed, null tokens removed and cast by column name.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockpulse.sources.tables import stored
+
 #: Required columns of an inventory upload, in the order errors list them.
 INVENTORY_REQUIRED = [
     "product_id",
@@ -74,59 +73,84 @@ KINDS = {
 #: Cell texts read as missing values.
 NULL_TOKENS = ["N/A", "NA", "n/a", "NaN", "nan", "null", "NULL", ""]
 
-_NL = "\ue000"  # stands for a line feed inside a quoted field
-_CR = "\ue001"  # stands for a carriage return inside a quoted field
-_COMMA = "\ue002"  # stands for a comma inside a quoted field
-_QUOTE = "\ue003"  # stands for an escaped quote while unquoting
 _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _mask_quoted(text: Column, chars: dict[str, str]) -> Column:
-    """Replace ``chars`` inside double-quoted stretches by stand-ins.
-
-    Splitting on ``"`` leaves the quoted stretches at odd positions; an
-    escaped quote ``""`` splits into an empty even segment, so parity holds.
-    """
-
-    def mask(s: Column) -> Column:
-        for raw, stand_in in chars.items():
-            s = F.replace(s, F.lit(raw), F.lit(stand_in))
-        return s
-
-    return F.array_join(
-        F.transform(F.split(text, '"', -1), lambda s, i: F.when(i % 2 == 1, mask(s)).otherwise(s)),
-        '"',
-    )
-
-
-def _records(content: Column) -> Column:
-    """Non-blank CSV records of a file's text, with quoted line breaks and commas masked."""
-    text = F.regexp_replace(content, "^\ufeff", "")
-    masked = _mask_quoted(text, {"\r": _CR, "\n": _NL, ",": _COMMA})
-    return F.filter(F.split(masked, "\r?\n", -1), lambda r: F.trim(r) != "")
-
-
-def _unmask(c: Column) -> Column:
-    for raw, stand_in in (("\n", _NL), ("\r", _CR), (",", _COMMA)):
-        c = F.replace(c, F.lit(stand_in), F.lit(raw))
-    return c
-
-
-def _unquote(field: Column) -> Column:
-    """Field text without its quoting: ``""`` inside quotes is one quote."""
-    t = F.trim(field)
-    body = F.replace(F.replace(F.replace(t, F.lit('""'), F.lit(_QUOTE)), F.lit('"'), F.lit("")), F.lit(_QUOTE), F.lit('"'))
-    return F.when(t == F.lit('""'), F.lit("")).otherwise(body)
-
-
-def _fields(record: Column) -> Column:
-    """A masked record split into its fields (quoting removed, stand-ins restored)."""
-    return F.transform(F.split(record, ",", -1), lambda f: _unmask(_unquote(f)))
-
-
-def _header_name(c: Column) -> Column:
-    return F.replace(F.lower(F.trim(F.coalesce(c, F.lit("")))), F.lit(" "), F.lit("_"))
+#: Lines handed on at a time while a file is read.
+LINES_A_BATCH = 5_000
+_LINES = "file_id long, line_no long, cells array<string>, fields int, names array<string>, error string"
+
+
+def csv_records(text: str) -> Iterator[list[str]]:
+    """The records of a CSV text, blank lines skipped; raises ValueError if it ends inside quotes."""
+    # A comma outside quotes splits this last record, one inside doesn't: so it shows whether a quote is open.
+    end = ["end", "of text"]
+    lines = chain(io.StringIO(text.removeprefix("\ufeff"), newline=""), [",".join(end)])
+    record: list[str] | None = None
+    for following in csv.reader(lines):
+        if record is not None and record != [] and not (len(record) == 1 and record[0].isspace()):
+            yield record
+        record = following
+    if record != end:
+        raise ValueError("EOF inside string")
+
+
+def header_names(record: list[str]) -> list[str]:
+    """Column names as the jobs know them. Two different headers that come out the same are an error."""
+    names = [cell.strip().lower().replace(" ", "_") for cell in record]
+    first: dict[str, str] = {}
+    for cell, name in zip(record, names):
+        if first.setdefault(name, cell) != cell:
+            raise ValueError(f"two columns are named {name}")
+    return names
+
+
+def _file_lines(file_id: int, name: str, text: str, wanted: list[str]) -> Iterator[tuple]:
+    """Rows of ``_LINES``: the cells of the ``wanted`` columns per data line, and as line 0 names and read error."""
+    names, number, error = None, 0, None
+    # Far longer than any field; the reader's own limit is 128 KB.
+    csv.field_size_limit(1 << 30)
+    try:
+        if name.lower().endswith((".xlsx", ".xls")):
+            raise ValueError("Excel workbooks are not read; upload CSV")
+        for record in csv_records(text):
+            if names is None:
+                names = header_names(record)
+                places = [names.index(c) if c in names else None for c in wanted]
+                continue
+            number += 1
+            cells = [record[p] if p is not None and p < len(record) else None for p in places]
+            yield file_id, number, cells, len(record), None, None
+        if names is None:
+            raise ValueError("No columns to parse from file")
+    except (ValueError, csv.Error) as problem:
+        error = f"File read error: {problem}"
+    yield file_id, 0, None, None, names, error
+
+
+def read_lines(files: DataFrame, wanted: list[str]) -> DataFrame:
+    """All lines of all files, each with its cells of the ``wanted`` columns, as ``_LINES`` says."""
+    columns = ["file_id", "line_no", "cells", "fields", "names", "error"]
+    texts = pa.list_(pa.string())
+    types = [pa.int64(), pa.int64(), texts, pa.int32(), texts, pa.string()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for file_id, name, text in zip(*(batch[c].to_pylist() for c in ("file_id", "file_name", "content"))):
+                for row in _file_lines(file_id, name or "", text or "", wanted):
+                    rows.append(row)
+                    if len(rows) == LINES_A_BATCH:
+                        yield batch_of(rows)
+                        rows = []
+        if rows:
+            yield batch_of(rows)
+
+    return files.select("file_id", "file_name", "content").mapInArrow(read, _LINES)
 
 
 def _clean(cell: Column) -> Column:
@@ -135,11 +159,13 @@ def _clean(cell: Column) -> Column:
     return F.when(~t.isin(*NULL_TOKENS), t)
 
 
-def _typed(text: Column, kind: str) -> Column:
+def _typed(text: Column, kind: str, date_formats: tuple[str, ...] = ()) -> Column:
+    """``text`` as a value of type ``kind``; null if it isn't one. ISO dates come before ``date_formats``."""
     if kind == "string":
         return text
     if kind == "date":
-        return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+        iso = F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+        return F.coalesce(iso, *[F.try_to_date(text, f) for f in date_formats])
     text = F.when(text.rlike(_NUMBER), text)
     if kind == "double":
         return text.try_cast("double")
@@ -149,11 +175,6 @@ def _typed(text: Column, kind: str) -> Column:
     return exact.try_cast(kind)
 
 
-def _is_excel_name(name: Column) -> Column:
-    lower = F.lower(name)
-    return lower.endswith(F.lit(".xlsx")) | lower.endswith(F.lit(".xls"))
-
-
 @dataclass(frozen=True)
 class ParsedUploads:
     """Uploads of one kind: one row per data line, and one verdict per file."""
@@ -161,85 +182,54 @@ class ParsedUploads:
     kind: str
     lines: DataFrame
     verdicts: DataFrame
+    date_formats: tuple[str, ...] = ()
 
 
-def _cell(name: str) -> Column:
-    """A line's cell under header ``name``, cleaned; null if the file lacks the column."""
-    i = F.array_position(F.col("names"), F.lit(name)).cast("int")
-    return _clean(F.when(i > 0, F.try_element_at(F.col("cells"), i)))
+def _cell(kind: str, name: str) -> Column:
+    """A line's cell of column ``name``, cleaned; null if the file lacks the column."""
+    place = [field for field, _ in KINDS[kind][1]].index(name)
+    return _clean(F.get("cells", F.lit(place)))
 
 
-def parse_files(files: DataFrame, kind: str) -> ParsedUploads:
+def parse_files(
+    files: DataFrame, kind: str, folder: str | None = None, date_formats: tuple[str, ...] = ()
+) -> ParsedUploads:
     """Parse the uploaded files of ``kind`` into data lines and file verdicts.
 
-    Records are exploded into rows right away and the per-file verdict is an
-    aggregate over them, so no file's text is re-parsed per line: filters on
-    the verdict stop at the aggregate instead of being pushed into the parse.
+    With ``folder`` the lines are written there first, so that files are read once however often the result
+    is used. Dates are ISO, or else in one of ``date_formats`` (as Spark writes them, such as ``dd/MM/yyyy``).
     """
-    required, _ = KINDS[kind]
-    recs = files.filter(F.col("target") == F.lit(kind)).select(
-        "file_id",
-        "target",
-        "file_name",
-        "uploaded_at",
-        _records(F.col("content")).alias("records"),
-        (F.size(F.split(F.col("content"), '"', -1)) - 1).alias("quotes"),
-    )
-    files_meta = recs.select(
-        "file_id",
-        "target",
-        "file_name",
-        "uploaded_at",
-        "quotes",
-        F.size("records").alias("n_records"),
-        F.transform(_fields(F.try_element_at(F.col("records"), F.lit(1))), _header_name).alias("names"),
-        F.slice(F.col("records"), 2, F.greatest(F.size(F.col("records")) - 1, F.lit(0))).alias("data"),
-    )
-    lines = files_meta.select("file_id", "names", F.posexplode("data").alias("pos", "record")).select(
-        "file_id",
-        (F.col("pos") + F.lit(1)).cast("long").alias("line_no"),
-        "names",
-        _fields(F.col("record")).alias("cells"),
-    )
-    stats_aggs = [
-        F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.size("cells")).alias("max_fields"),
+    required, fields = KINDS[kind]
+    files = files.filter(F.col("target") == F.lit(kind))
+    lines = read_lines(files, [name for name, _ in fields])
+    if folder:
+        lines = stored(lines, folder)
+    is_data = F.col("line_no") > 0
+    stats = [
+        F.max("names").alias("names"),
+        F.max("error").alias("read_error"),
+        F.count(F.when(is_data, 1)).alias("data_lines"),
+        F.max("fields").alias("most_fields"),
     ]
     if kind == "sales":
-        text = _cell("date")
-        bad = _typed(text, "date").isNull()
-        stats_aggs.append(F.min(F.when(bad, F.struct(F.col("line_no").alias("line"), text.alias("t")))).alias("bad_date"))
-    stats = lines.groupBy("file_id").agg(*stats_aggs)
-    meta = files_meta.drop("data").join(stats, "file_id", "left")
-
-    n_lines = F.coalesce(F.col("n_lines"), F.lit(0).cast("long"))
-    read_error = (
-        F.when(_is_excel_name(F.col("file_name")), F.lit("File read error: Excel workbooks are not read; upload CSV"))
-        .when(F.col("n_records") == 0, F.lit("File read error: No columns to parse from file"))
-        .when(F.col("quotes") % 2 == 1, F.lit("File read error: EOF inside string"))
-        .when(
-            F.coalesce(F.col("max_fields"), F.lit(0)) > F.size("names"),
-            F.lit("File read error: a data line has more fields than the header"),
-        )
+        text = _cell(kind, "date")
+        bad = is_data & _typed(text, "date", date_formats).isNull()
+        stats.append(F.min(F.when(bad, F.struct(F.col("line_no").alias("line"), text.alias("t")))).alias("bad_date"))
+    meta = files.select("file_id", "target", "file_name", "uploaded_at").join(lines.groupBy("file_id").agg(*stats), "file_id")
+
+    read_error = F.coalesce(
+        "read_error",
+        F.when(F.col("most_fields") > F.size("names"), "File read error: a data line has more fields than the header"),
     )
     missing = F.filter(F.array(*[F.lit(c) for c in required]), lambda c: ~F.array_contains(F.col("names"), c))
-    missing_error = F.when(
-        F.size(missing) > 0, F.concat(F.lit("Missing columns: "), F.array_join(missing, ", "))
-    )
-    errors = [read_error, missing_error]
+    errors = [
+        read_error,
+        F.when(F.size(missing) > 0, F.concat(F.lit("Missing columns: "), F.array_join(missing, ", "))),
+    ]
     if kind == "sales":
-        first_bad = F.col("bad_date")
-        errors.append(
-            F.when(
-                first_bad.isNotNull(),
-                F.concat(
-                    F.lit("Invalid date in line "),
-                    first_bad["line"].cast("string"),
-                    F.lit(": "),
-                    F.coalesce(F.concat(F.lit("'"), first_bad["t"], F.lit("'")), F.lit("missing")),
-                ),
-            )
-        )
+        found = F.coalesce(F.concat(F.lit("'"), F.col("bad_date.t"), F.lit("'")), F.lit("missing"))
+        where = F.concat(F.lit("Invalid date in line "), F.col("bad_date.line").cast("string"), F.lit(": "), found)
+        errors.append(F.when(F.col("bad_date").isNotNull(), where))
     error = F.coalesce(*errors)
     verdicts = meta.select(
         "file_id",
@@ -248,9 +238,22 @@ def parse_files(files: DataFrame, kind: str) -> ParsedUploads:
         "uploaded_at",
         error.isNull().alias("accepted"),
         error.alias("error"),
-        F.when(read_error.isNull(), n_lines).alias("data_lines"),
+        F.when(read_error.isNull(), F.col("data_lines")).alias("data_lines"),
+    )
+    return ParsedUploads(kind, lines.where(is_data), verdicts, date_formats)
+
+
+def unknown_targets(files: DataFrame) -> DataFrame:
+    """Verdicts of files that were uploaded as neither inventory nor sales."""
+    target = F.coalesce("target", F.lit("nothing"))
+    return files.where(~target.isin(*KINDS)).select(
+        "file_id",
+        "target",
+        "file_name",
+        F.lit(False).alias("accepted"),
+        F.concat(F.lit("File read error: uploaded as "), target, F.lit(", not as inventory or sales")).alias("error"),
+        F.lit(None).cast("long").alias("data_lines"),
     )
-    return ParsedUploads(kind, lines, verdicts)
 
 
 def validation_report(parsed: ParsedUploads) -> DataFrame:
@@ -262,9 +265,8 @@ def file_rows(parsed: ParsedUploads, chosen: DataFrame | None = None) -> DataFra
     """Typed rows of the accepted files (or of ``chosen`` file ids), one per data line."""
     _, fields = KINDS[parsed.kind]
     keep = chosen if chosen is not None else parsed.verdicts.filter(F.col("accepted")).select("file_id")
-    lines = parsed.lines.join(keep, "file_id", "left_semi")
-    return lines.select(
+    return parsed.lines.join(keep, "file_id", "left_semi").select(
         "file_id",
         "line_no",
-        *[_typed(_cell(name), kind_).alias(name) for name, kind_ in fields],
+        *[_typed(_cell(parsed.kind, name), type_, parsed.date_formats).alias(name) for name, type_ in fields],
     )

@@ -107,3 +107,46 @@ def test_numbers_keep_their_range_and_form(spark):
     assert [r["big"] for r in found] == [9_500_000_000_000_000, None, None, 12, None]
     assert [r["dou"] for r in found] == [9.5e15, None, None, 12.0, 1.5]
     assert [r["dec"] is None for r in found] == [False, True, True, False, False]
+
+
+def test_a_quote_opens_a_field_only_where_it_begins(spark):
+    # made-up names with bare quotes, doubled quotes and characters from the private-use area
+    names = ['5" pipe', '6" pipe', '""""', '"a ""b"" c"', "", '"x"y', ' "late"', '"one\r\ntwo, three"', '""']
+    want = ['5" pipe', '6" pipe', '"', 'a "b" c', "", "xy", '"late"', "one\r\ntwo, three", None]
+    content = INV_HEADER + "\n" + "".join(f"P{i},{name},c,1,1,1,2,3,,,4,5\n" for i, name in enumerate(names))
+    parsed, verdicts = report(spark, [("inventory", "pipes.csv", content)], "inventory")
+    assert verdicts[1].accepted and verdicts[1].data_lines == len(names)
+    assert [r.product_name for r in up.file_rows(parsed).orderBy("line_no").collect()] == want
+
+
+def test_colliding_headers_long_fields_and_open_quotes(spark):
+    long_name = "n" * 200_000
+    rows = [
+        ("inventory", "twice.csv", INV_HEADER + ",Product Name\nP1,a,c,1,1,1,2,3,,,4,5,b\n"),
+        ("inventory", "repeated.csv", INV_HEADER + ",product_name\nP1,a,c,1,1,1,2,3,,,4,5,b\n"),
+        ("inventory", "long.csv", INV_HEADER + f"\nP1,{long_name},c,1,1,1,2,3,,,4,5"),
+        ("inventory", "open.csv", INV_HEADER + '\nP1,a,c,1,1,1,2,3,,,4,5\n"'),
+        ("inventory", "wide.csv", INV_HEADER + "\nP1,a,c,1,1,1,2,3,,,4,5,6\n"),
+    ]
+    parsed, v = report(spark, rows, "inventory")
+    assert [v[k].accepted for k in range(1, 6)] == [False, True, True, False, False]
+    assert v[1].error == "File read error: two columns are named product_name"
+    assert v[4].error == "File read error: EOF inside string"
+    assert {r.file_id: r.product_name for r in up.file_rows(parsed).collect()} == {2: "a", 3: long_name}
+
+
+def test_dates_in_formats_the_caller_names(spark):
+    files = files_frame(spark, [("sales", "a.csv", "date,product_id,product_name,units_sold\n31/01/2026,P1,a,1\n2026-02-01,P1,a,2\n")])
+    assert not up.parse_files(files, "sales").verdicts.first().accepted
+    parsed = up.parse_files(files, "sales", date_formats=("dd/MM/yyyy",))
+    assert parsed.verdicts.first().accepted
+    assert [r.date for r in up.file_rows(parsed).orderBy("line_no").collect()] == [dt.date(2026, 1, 31), dt.date(2026, 2, 1)]
+
+
+def test_a_file_uploaded_as_something_else_is_reported(spark, tmp_path):
+    from stockpulse.plans.uploads import upload_validation_report
+
+    rows = [("prices", "p.csv", "a\n1\n"), ("sales", "s.csv", "date,product_id,product_name,units_sold\n2026-02-01,P1,a,2\n")]
+    files_frame(spark, rows).write.parquet(f"{tmp_path}/upload_files.parquet")
+    found = {r.file_id: r for r in upload_validation_report(spark, str(tmp_path)).collect()}
+    assert found[2].accepted and not found[1].accepted and found[1].error.startswith("File read error")
