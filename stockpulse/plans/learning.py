@@ -1,15 +1,14 @@
 """Learned-forecast jobs: features, model, predictions, forecasts and backtests.
 
-The model is fitted once per run: fits are remembered for the life of the
-Spark application, keyed by the sales table's location and version (size and
-modification time), the training cutoff and the model settings.  A changed
-sales table therefore trains a new model.
+The feature table and the fitted model are kept in shared storage, under a name made of the sales table's
+location and version (its files' sizes and times), the training cutoff and the model settings. So a model is fitted
+once per version of the data, by whichever application needs it first, and a changed sales table trains a new one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import threading
+import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,19 +20,16 @@ from stockpulse.operators import learning as ml
 from stockpulse.operators import restock as rs_ops
 from stockpulse.operators.sales import daily_units, product_names
 from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
-from stockpulse.plans.planning import moving_average_forecast
 from stockpulse.policy import DEFAULT_POLICY
-from stockpulse.sources.tables import table_path
+from stockpulse.sources.published import PublishedTables
+from stockpulse.sources.tables import read_by_product, table_path, write_by_product
+from stockpulse.workspace import exists, job_folder, lasting_folder, move_if_absent
 
 #: Settings of the demand model: 200 trees, learning rate 0.05, depth 4, seed 42.
 MODEL_SETTINGS = {"max_iter": 200, "step_size": 0.05, "max_depth": 4, "seed": 42}
 #: Last day of training data in the backtests.
 BACKTEST_CUTOFF = dt.date(2026, 2, 28)
 
-_fitted: dict[tuple, PipelineModel] = {}
-_lock = threading.Lock()
-
-
 def table_version(spark: SparkSession, path: str) -> tuple:
     """Number, size, latest change and a checksum of a table's files, on any storage Spark can read."""
     files = spark.read.format("binaryFile").load(path)
@@ -52,20 +48,51 @@ def training_features(spark: SparkSession, data_dir: str, until: dt.date | None
     return ml.training_features(daily_series(spark, data_dir, until))
 
 
+def kept_features(spark: SparkSession, daily: DataFrame, key: str, folder: str | None = None) -> DataFrame:
+    """The training rows of a daily series, written once per ``key``, bucketed and sorted by product.
+
+    Windows and joins by product then need no exchange. ``folder`` is the place of all such tables.
+    """
+    path = f"{folder or lasting_folder(spark, 'features')}/{key}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        write_by_product(ml.training_features(daily), path)
+    return read_by_product(spark, path)
+
+
+def kept_model(spark: SparkSession, train: DataFrame, key: str, params: dict, folder: str | None = None) -> PipelineModel:
+    """The model of the training rows, fitted once per ``key`` and settings and then loaded."""
+    settings = "-".join(f"{name}={value}" for name, value in sorted(params.items()))
+    path = f"{folder or lasting_folder(spark, 'models')}/{key}/{settings}"
+    if not exists(spark, f"{path}/stages"):
+        draft = job_folder(spark, "models")
+        ml.fit_demand_model(train, **params).save(draft)
+        # The model appears under its name only when it is complete; of two fitted at once, the first stays.
+        move_if_absent(spark, draft, path)
+    return PipelineModel.load(path)
+
+
+def data_key(*parts) -> str:
+    """A name for what is derived from ``parts``."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
+
+
 def demand_model(
-    spark: SparkSession, data_dir: str, until: dt.date | None = None, settings: dict | None = None
+    spark: SparkSession,
+    data_dir: str,
+    until: dt.date | None = None,
+    settings: dict | None = None,
+    folder: str | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
-    """The fitted model and its (cached) training rows, fitting at most once per key."""
-    params = dict(MODEL_SETTINGS if settings is None else settings)
+    """The demand model of the sales table and its training rows, both kept in shared storage.
+
+    ``folder`` holds them; by default it lies beside the session's checkpoints, for later applications to use.
+    """
     path = table_path(data_dir, "sales_history")
-    key = (path, table_version(spark, path), until, tuple(sorted(params.items())), spark.sparkContext.applicationId)
-    train = training_features(spark, data_dir, until).persist()
-    with _lock:
-        model = _fitted.get(key)
-        if model is None:
-            model = ml.fit_demand_model(train, **params)
-            _fitted[key] = model
-    return model, train
+    key = data_key(path, table_version(spark, path), until)
+    places = {"features": None, "models": None} if folder is None else {n: f"{folder}/{n}" for n in ("features", "models")}
+    train = kept_features(spark, daily_series(spark, data_dir, until), key, places["features"])
+    params = dict(MODEL_SETTINGS if settings is None else settings)
+    return kept_model(spark, train, key, params, places["models"]), train
 
 
 def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,14 +137,40 @@ def ml_demand_forecast(spark: SparkSession, data_dir: str, as_of=None, horizon:
     return ml.learned_forecast(pred, names, ml.recent_trend(train, DEFAULT_POLICY))
 
 
-def forecast_auto(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """The learned forecast when training rows exist, else the moving average, with the model name."""
-    train = training_features(spark, data_dir)
+def forecast_of_lines(
+    lines: DataFrame, method: str, as_of, key: str, settings: dict | None = None
+) -> tuple[DataFrame, str]:
+    """(forecast, name of the model used) of distinct sales lines, by ``method``.
+
+    "moving_average" is the seven-day moving average. "auto" is the learned forecast if any product has sold long
+    enough to learn from, else the moving average. ``key`` names this version of the lines.
+    """
+    if method not in ("auto", "moving_average"):
+        raise ValueError(f"unknown forecast method {method!r}: use 'auto' or 'moving_average'")
+    spark, daily = lines.sparkSession, daily_units(lines)
+    if method == "moving_average":
+        return fc_ops.moving_average(daily), "Moving Average"
+    train = kept_features(spark, daily.select("product_id", "date", "units"), key)
     if train.isEmpty():
-        fc, name = moving_average_forecast(spark, data_dir), fc_ops.MOVING_AVERAGE_MODEL
-    else:
-        fc, name = ml_demand_forecast(spark, data_dir, as_of), ml.LEARNED_MODEL
-    return fc.withColumn("model_name", F.lit(name))
+        return fc_ops.moving_average(daily), fc_ops.MOVING_AVERAGE_MODEL
+    model = kept_model(spark, train, key, dict(MODEL_SETTINGS if settings is None else settings))
+    pred = ml.predict_daily(model, ml.future_features(train, as_of_value(as_of).day, 7))
+    return ml.learned_forecast(pred, product_names(daily), ml.recent_trend(train, DEFAULT_POLICY)), ml.LEARNED_MODEL
+
+
+def forecast_auto(
+    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, settings: dict | None = None
+) -> DataFrame:
+    """The learned forecast when training rows exist, else the moving average, with the model name.
+
+    It becomes the current forecast of the published tables under ``out_dir`` (by default a new folder).
+    """
+    path = table_path(data_dir, "sales_history")
+    key = data_key(path, table_version(spark, path), None)
+    found, name = forecast_of_lines(sales_lines(spark, data_dir), "auto", as_of, key, settings)
+    tables = PublishedTables(spark, job_folder(spark, "forecast", out_dir))
+    tables.commit(tables.write("forecast", found.withColumn("model_name", F.lit(name)), model_name=name))
+    return tables.read("forecast")
 
 
 def restock_plan_from_ml(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

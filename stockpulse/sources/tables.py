@@ -9,6 +9,8 @@ filters from the plans built on top.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +116,38 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _by_product_name(path: str) -> str:
+    return "by_product_" + hashlib.sha256(path.encode()).hexdigest()[:32]
+
+
+def write_by_product(df: DataFrame, path: str) -> None:
+    """Write a table of product days at ``path``, bucketed by ``product_id`` and sorted by product and date.
+
+    There are as many buckets as the session has shuffle partitions. The layout is kept in a file beside the table.
+    """
+    spark, buckets = df.sparkSession, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout = spark.createDataFrame([(buckets, df.schema.json())], "buckets int, schema string")
+    layout.coalesce(1).write.mode("overwrite").json(f"{path}.layout")
+    columns = ["product_id", "date"]
+    writer = df.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id").sortBy(*columns)
+    writer.format("parquet").option("path", path).mode("overwrite").saveAsTable(_by_product_name(path))
+
+
+def read_by_product(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_by_product``, also by another application: jobs by product need no exchange."""
+    name = _by_product_name(path)
+    if not spark.catalog.tableExists(name):
+        layout = spark.read.json(f"{path}.layout").first()
+        columns = ", ".join(
+            f"`{field.name}` {field.dataType.simpleString()}" for field in T.StructType.fromJson(json.loads(layout["schema"]))
+        )
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}' "
+            f"CLUSTERED BY (product_id) SORTED BY (product_id, date) INTO {layout['buckets']} BUCKETS"
+        )
+    return spark.table(name)
+
+
 def write_partition(df: DataFrame, path: str, by: str, value: str) -> None:
     """Make ``df`` the whole content of one partition of the table at ``path``, even if ``df`` is empty."""
     df.drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")

@@ -29,6 +29,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` for what later applications use too, beside the checkpoints of single applications."""
+    own = checkpoint_root(spark)
+    # Spark gives each application a folder of its own in the one that was named.
+    return os.path.join(os.path.dirname(own.rstrip("/")), "stockpulse", name)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any storage that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def move_if_absent(spark: SparkSession, source: str, target: str) -> None:
+    """Rename the folder ``source`` to ``target``, unless that exists."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if not files.exists(path(target)):
+        files.rename(path(source), path(target))
+
+
 def job_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """A fresh folder for one run of job ``name``.
 
