@@ -95,6 +95,16 @@ def revenue_lines(lines: DataFrame, key: str) -> DataFrame:
     return lines.select(key, F.coalesce(line_revenue(), F.lit(0).cast("decimal(38,2)")).alias("revenue"))
 
 
+def line_amounts() -> list[Column]:
+    """Revenue, units and profit of a line, ready to sum: what is missing counts 0."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    return [
+        F.coalesce(line_revenue(), zero).alias("revenue"),
+        F.coalesce(F.col("units_sold"), F.lit(0)).alias("units"),
+        F.coalesce(line_profit(), zero).alias("profit"),
+    ]
+
+
 def money_lines(lines: DataFrame) -> DataFrame:
     """Lines with revenue, profit and units ready to sum: null terms count 0.
 

@@ -1,35 +1,33 @@
 """Structured Streaming jobs over the sales feed.
 
-* ``run_daily_totals``: per-day revenue, units and profit kept current as
-  lines arrive.  Each micro-batch stores its new lines, told by ``line_id``,
-  and recomputes the days it touches from all stored lines of those days.  So
-  lines may arrive in any order, late or more than once, and none is lost.
-* ``late_cutoff_totals_stream``: the same totals, but a line counts only if
-  it arrived within a set lateness after the end of its sale day.
-* ``ingest_stream`` / ``restock_plan_stream``: ``foreachBatch`` jobs that
-  append each micro-batch's new lines to a stored history keyed by
-  ``line_id`` (lines already stored are skipped, so replaying a batch after a
-  restart stores nothing twice), record the committed delivery batches, and
-  for the plan recompute the moving-average forecast and restock plan from the
-  whole stored history.
-
-Progress lives in the checkpoint folder, tables in the output folder; both
-default to sub-folders of the session's ``spark.checkpoint.dir``.
+* ``run_daily_totals``: per-day revenue, units and profit kept current as lines arrive. Each micro-batch stores its
+  new lines, told by ``line_id``, and recomputes the days it touches from all stored lines of those days. So lines
+  may arrive in any order, late or more than once, and none is lost.
+* ``run_late_cutoff``: the same totals with bounded state. A line counts only if it arrived within a set lateness
+  after the end of its sale day; a watermark lets the state store forget days and line ids that no line can reach.
+* ``run_ingest``: stores each line once and records the delivery batches.
+* ``run_restock_plan``: after each delivery batch, a restock plan from all lines so far. A table of units per product
+  and day is kept, and only days that a batch touches are summed anew.
+
+Progress lives in the checkpoint folder, tables in the output folder; both default to sub-folders of the session's
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
 from stockpulse.functions import AsOf
 from stockpulse.operators import restock as rs_ops
+from stockpulse.operators.forecast import moving_average
 from stockpulse.operators.inventory import current_inventory
 from stockpulse.operators.kpis import daily_totals
-from stockpulse.operators.sales import LINE_COLUMNS
-from stockpulse.plans.common import moving_average_of_lines
+from stockpulse.operators.sales import LINE_COLUMNS, UNIT_COLUMNS, daily_units, distinct_lines, line_amounts
+from stockpulse.plans.common import as_of_value
 from stockpulse.sources.tables import (
     SALES_HISTORY,
     conform,
@@ -38,7 +36,7 @@ from stockpulse.sources.tables import (
     write_partition,
     write_partitions,
 )
-from stockpulse.workspace import job_folder
+from stockpulse.workspace import exists, job_folder
 
 
 def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -52,14 +50,7 @@ def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return conform(reader.parquet(path), SALES_HISTORY)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
+def _run(query_builder, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if trigger_once else q
     handle = q.start()
@@ -109,15 +100,45 @@ def within_lateness(lines: DataFrame, lateness_seconds: int) -> DataFrame:
     return lines.filter(arrived <= day_end + F.lit(lateness_seconds))
 
 
+def run_late_cutoff(
+    lines: DataFrame, table: str, checkpoint: str, lateness_days: int = 3, trigger_once: bool = True
+) -> StreamingQuery:
+    """Sum the lines at most ``lateness_days`` late into the table at ``table``, in bounded state.
+
+    Lines are expected in about the order in which they were recorded. A line counts on its sale day, or on the day it
+    was recorded if its sale day is still to come, so that a wrong date far ahead can't close the days before it.
+    ``read_late_cutoff`` adds up what was counted on different days.
+    """
+    counted = F.least(F.col("date").cast("timestamp"), F.date_trunc("day", "recorded_at"))
+    in_time = within_lateness(lines, lateness_days * 86_400).withColumn("counted_at", counted)
+    once = in_time.withWatermark("counted_at", f"{lateness_days + 1} days").dropDuplicates(["line_id", "counted_at"])
+    totals = once.select("counted_at", "date", *line_amounts()).groupBy(F.window("counted_at", "1 day").alias("day"), "date")
+
+    def update(changed: DataFrame, _epoch: int) -> None:
+        rows = changed.select("revenue", "units", "profit", "date", F.col("day.start").cast("date").alias("counted_on"))
+        write_partitions(rows.repartition(1), table, ["date", "counted_on"])
+
+    sums = totals.agg(*[F.sum(c).alias(c) for c in ("revenue", "units", "profit")])
+    return _run(sums.writeStream.outputMode("update").foreachBatch(update), checkpoint, trigger_once)
+
+
+def read_late_cutoff(spark: SparkSession, table: str) -> DataFrame:
+    """Revenue, units and profit per date from the table that ``run_late_cutoff`` keeps."""
+    return spark.read.parquet(table).groupBy(F.col("date").cast("date").alias("date")).agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("units").alias("units"),
+        F.sum("profit").cast("decimal(38,2)").alias("profit"),
+    )
+
+
 def stream_daily_totals_late_cutoff(
     spark: SparkSession, data_dir: str, lateness_days: int = 3, out_dir: str | None = None
 ) -> DataFrame:
     """Daily totals from a stream that discards lines arriving more than ``lateness_days`` after their day."""
     root = job_folder(spark, "late_cutoff_stream", out_dir)
     table, checkpoint = os.path.join(root, "daily"), os.path.join(root, "_checkpoint")
-    lines = within_lateness(sales_stream(spark, table_path(data_dir, "sales_history")), lateness_days * 86_400)
-    run_daily_totals(lines, table, checkpoint)
-    return read_daily_table(spark, table)
+    run_late_cutoff(sales_stream(spark, table_path(data_dir, "sales_history")), table, checkpoint, lateness_days)
+    return read_late_cutoff(spark, table)
 
 
 # -- stored history, ingest and restock plan ---------------------------------------
@@ -131,14 +152,21 @@ def append_new_lines(batch: DataFrame, history: str) -> list:
     """
     spark = batch.sparkSession
     lines = batch.select(*LINE_COLUMNS).distinct()
-    dates = [row["date"] for row in lines.select("date").distinct().collect()]
-    if dates and _exists(spark, history):
-        stored = spark.read.parquet(history).where(F.col("date").isin(dates))
+    dates = [row["date"] for row in batch.select("date").distinct().collect()]
+    if dates and exists(spark, history):
+        stored = read_history(spark, history).where(F.col("date").isin(dates))
         lines = lines.join(stored.select("line_id"), "line_id", "left_anti")
-    lines.write.mode("append").partitionBy("date").parquet(history)
+    # One file a day and micro-batch; AQE splits days that are too large for one task.
+    lines.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(history)
     return dates
 
 
+def has_new_lines(batch: DataFrame, history: str) -> bool:
+    """Whether ``batch`` has a line id that is not in ``history``."""
+    stored = read_history(batch.sparkSession, history).select("line_id")
+    return not batch.join(stored, "line_id", "left_anti").isEmpty()
+
+
 def record_batches(batch: DataFrame, log: str, epoch: int) -> None:
     """Record the delivery batch ids committed by micro-batch ``epoch``."""
     ids = batch.select("batch_id").distinct().withColumn("epoch", F.lit(epoch).cast("long"))
@@ -146,8 +174,7 @@ def record_batches(batch: DataFrame, log: str, epoch: int) -> None:
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
-    stored = spark.read.parquet(history).withColumn("date", F.col("date").cast("date"))
-    return stored.select(*LINE_COLUMNS)
+    return spark.read.schema(SALES_HISTORY).parquet(history).select(*LINE_COLUMNS)
 
 
 def run_ingest(lines: DataFrame, root: str, trigger_once: bool = True) -> None:
@@ -180,36 +207,60 @@ def ingest_sales_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def logged_batches(spark: SparkSession, log: str) -> DataFrame | None:
+    """The delivery batches that a plan exists for, each with its step."""
+    return spark.read.schema("batch_id long, step string").parquet(log) if exists(spark, log) else None
+
+
+def delivery_steps(batch: DataFrame, most_plans: int) -> list[tuple[Column, str]]:
+    """(condition on the lines, name) of what to plan after, in the order in which the batches were recorded.
+
+    Up to ``most_plans`` delivery batches are a step each; a longer backlog is one.
+    """
+    arrived = batch.groupBy("batch_id").agg(F.min("recorded_at").alias("at"))
+    ids = [r["batch_id"] for r in arrived.orderBy("at", "batch_id").limit(most_plans + 1).collect()]
+    return [(F.col("batch_id") == b, str(b)) for b in ids] if len(ids) <= most_plans else [(F.lit(True), "backlog")]
+
+
 def run_restock_plan(
-    lines: DataFrame, snapshot: DataFrame, as_of: AsOf, root: str, trigger_once: bool = True
-) -> None:
-    """After each micro-batch, store its new lines and rewrite the plan for ``as_of``."""
-    history, log, plans = (os.path.join(root, n) for n in ("history", "batches", "plan"))
+    lines: DataFrame, snapshot: DataFrame, as_of: AsOf, root: str, most_plans: int = 10, trigger_once: bool = True
+) -> StreamingQuery:
+    """After each delivery batch, store its new lines and a plan for ``as_of`` from all lines so far.
+
+    A backlog of more than ``most_plans`` batches that arrive at once gets one plan, after the last: the others would be
+    out of date before anyone could read them. A batch delivered again changes nothing.
+    """
+    history, log, days, plans = (os.path.join(root, n) for n in ("history", "batches", "days", "plans"))
     inv = current_inventory(snapshot)
 
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        append_new_lines(batch, history)
-        record_batches(batch, log, epoch)
-        stored = read_history(spark, history)
-        plan = rs_ops.restock_plan(inv, moving_average_of_lines(stored), as_of)
-        write_partition(plan, plans, "as_of", as_of.day.isoformat())
+        for k, (condition, name) in enumerate(delivery_steps(batch, most_plans)):
+            part, done = batch.where(condition), logged_batches(spark, log)
+            ids = part.select("batch_id").distinct()
+            if done is not None and ids.join(done, "batch_id", "left_anti").isEmpty() and not has_new_lines(part, history):
+                continue
+            dates = append_new_lines(part, history)
+            touched = distinct_lines(read_history(spark, history).where(F.col("date").isin(dates)), UNIT_COLUMNS)
+            write_partitions(daily_units(touched, with_first=False).hint("rebalance", "date"), days, ["date"])
+            stored_days = spark.read.schema("product_id string, units long, date date").parquet(days)
+            step = f"{epoch:010d}-{k}-{name}"
+            write_partition(rs_ops.restock_plan(inv, moving_average(stored_days), as_of), plans, "step", step)
+            write_partition(ids, log, "step", step)
 
-    _run(lines.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint"), trigger_once)
+    return _run(lines.writeStream.foreachBatch(process), os.path.join(root, "_checkpoint"), trigger_once)
 
 
-def read_plan(spark: SparkSession, root: str, as_of: AsOf) -> DataFrame:
-    plan = spark.read.parquet(os.path.join(root, "plan"))
-    rows = plan.filter(F.col("as_of").cast("string") == F.lit(as_of.day.isoformat())).drop("as_of")
-    return rs_ops.order_plan(rows.select(*rs_ops.PLAN_COLUMNS))
+def read_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The plan after the last delivery batch that was planned for."""
+    last = logged_batches(spark, os.path.join(root, "batches")).agg(F.max("step")).first()[0]
+    return rs_ops.order_plan(spark.read.parquet(os.path.join(root, "plans", f"step={last}")).select(*rs_ops.PLAN_COLUMNS))
 
 
 def stream_restock_plan(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Run the restock-plan stream over the sales table and return the final plan."""
-    from stockpulse.plans.common import as_of_value
-
     a = as_of_value(as_of)
     root = job_folder(spark, "restock_stream", out_dir)
     lines = sales_stream(spark, table_path(data_dir, "sales_history"))
     run_restock_plan(lines, read_stock_snapshot(spark, data_dir), a, root)
-    return read_plan(spark, root, a)
+    return read_plan(spark, root)

@@ -54,23 +54,39 @@ def test_daily_totals_stream_equals_batch_across_restart(spark, small_dir, scrat
     assert rows(feed.read_daily_table(spark, table), ["date"]) == rows(batch, ["date"])
 
 
-def test_restock_stream_equals_batch_plan(spark, small_dir, scratch):
-    parts = split_feed(spark, small_dir, os.path.join(scratch, "parts"), parts=3)
-    watched = os.path.join(scratch, "feed")
+def test_a_plan_after_each_delivery_batch(spark, small_dir, scratch):
+    sales = read_sales_history(spark, small_dir)
+    # made up: the feed as three deliveries, the last one sent twice
+    fate = F.when(F.col("date") < "2026-01-10", 1).when(F.col("date") < "2026-02-20", 2).otherwise(3)
+    dealt = sales.withColumn("batch_id", fate.cast("long")).withColumn("recorded_at", F.timestamp_seconds(F.col("batch_id")))
+    watched, root = os.path.join(scratch, "feed"), os.path.join(scratch, "plan")
     os.makedirs(watched)
-    root = os.path.join(scratch, "plan")
-    as_of = as_of_value(None)
-    for p in parts:
-        stage(watched, p)
-        feed.run_restock_plan(feed.sales_stream(spark, watched, files_per_trigger=1),
-                              read_stock_snapshot(spark, small_dir), as_of, root)
-    got = feed.read_plan(spark, root, as_of)
-    want = planning.restock_plan(spark, small_dir)
-    assert rows(got, ["product_id"]) == rows(want, ["product_id"])
+
+    def deliver(name, *batches):
+        path = os.path.join(scratch, name)
+        dealt.where(F.col("batch_id").isin(*batches)).coalesce(1).write.parquet(path)
+        stage(watched, path)
+        feed.run_restock_plan(
+            feed.sales_stream(spark, watched), read_stock_snapshot(spark, small_dir), as_of_value(None), root
+        )
+        return spark.read.parquet(os.path.join(root, "plans")).select("step").distinct().count()
+
+    assert deliver("first", 1) == 1
+    assert deliver("second-and-third", 2, 3) == 3
+    plan = rows(feed.read_plan(spark, root), ["product_id"])
+    assert plan == rows(planning.restock_plan(spark, small_dir), ["product_id"])
+    assert deliver("again", 3) == 3
+    assert rows(feed.read_plan(spark, root), ["product_id"]) == plan
     stored = spark.read.parquet(os.path.join(root, "history"))
     assert stored.count() == stored.select("line_id").distinct().count()
 
 
+def test_restock_stream_equals_batch_plan_for_a_backlog(spark, small_dir, scratch):
+    got = feed.stream_restock_plan(spark, small_dir, out_dir=scratch)
+    assert rows(got, ["product_id"]) == rows(planning.restock_plan(spark, small_dir), ["product_id"])
+    assert spark.read.parquet(os.path.join(scratch, "plans")).select("step").distinct().count() == 1
+
+
 def test_ingest_is_idempotent(spark, small_dir, scratch):
     root = os.path.join(scratch, "ingest")
     lines = feed.sales_stream(spark, os.path.join(small_dir, "sales_history.parquet"))
@@ -84,11 +100,20 @@ def test_ingest_is_idempotent(spark, small_dir, scratch):
     assert again.count() == n == static.select("line_id").distinct().count()
 
 
-def test_late_cutoff_matches_batch_rule(spark, small_dir, scratch):
-    got = feed.stream_daily_totals_late_cutoff(spark, small_dir, lateness_days=2, out_dir=scratch)
-    lines = feed.within_lateness(read_sales_history(spark, small_dir), 2 * 86_400)
-    want = daily_totals(distinct_lines(lines, MONEY_COLUMNS))
-    assert rows(got, ["date"]) == rows(want, ["date"])
+def test_late_cutoff_equals_batch_rule_across_restart_in_bounded_state(spark, small_dir, scratch):
+    parts = split_feed(spark, small_dir, os.path.join(scratch, "parts"), parts=6)
+    watched = os.path.join(scratch, "feed")
+    os.makedirs(watched)
+    for chunk in (parts[:3], parts[3:]):  # stop after half, restart from the checkpoint
+        for p in chunk:
+            stage(watched, p)
+            query = feed.run_late_cutoff(
+                feed.sales_stream(spark, watched), os.path.join(scratch, "daily"), os.path.join(scratch, "cp"), lateness_days=2
+            )
+    lines = distinct_lines(feed.within_lateness(read_sales_history(spark, small_dir), 2 * 86_400), MONEY_COLUMNS)
+    assert rows(feed.read_late_cutoff(spark, os.path.join(scratch, "daily")), ["date"]) == rows(daily_totals(lines), ["date"])
+    kept = max(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+    assert kept < lines.count() / 5
 
 
 def test_exports_read_back_unchanged(spark, small_dir, scratch):
