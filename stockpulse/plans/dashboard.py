@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import approx, audit
 from stockpulse.operators import inventory as inv_ops
-from stockpulse.operators import kpis
+from stockpulse.operators import kpis, revisions
 from stockpulse.operators import risks as risk_ops
 from stockpulse.operators.inventory import nan_to_null, stock_status_expr, stock_value
 from stockpulse.operators.sales import AMOUNT_COLUMNS, MONEY_COLUMNS, REVENUE_COLUMNS, daily_category_units, revenue_lines
@@ -203,6 +203,11 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.daily_totals(sales_lines(spark, data_dir, ["date", *AMOUNT_COLUMNS]))
 
 
+def restated_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and units per day as first reported and as they are now."""
+    return revisions.restated_daily_totals(sales_lines(spark, data_dir, ["date", "recorded_at", *AMOUNT_COLUMNS]))
+
+
 def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per product and date with the product's category."""
     return daily_category_units(sales_lines(spark, data_dir, ["date", "product_id", "category", "units_sold"]))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import restock as rs_ops
 from stockpulse.operators.inventory import INVENTORY_COLUMNS
+from stockpulse.operators.revisions import inventory_changes
 from stockpulse.plans.common import as_of_value, inventory, sales_lines
 from stockpulse.plans.learning import data_key, forecast_of_lines
 from stockpulse.sources import uploads as up
@@ -106,6 +107,13 @@ def last_lines(rows: DataFrame) -> DataFrame:
     return last.select("product_id", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
+def inventory_upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest accepted inventory upload would add, remove or change; nothing if none is accepted."""
+    parsed = parsed_uploads(spark, data_dir, "inventory")
+    changes = inventory_changes(inventory(spark, data_dir), last_lines(published_rows(parsed)))
+    return changes if latest_accepted(parsed).first() else changes.limit(0)
+
+
 def seed_tables(spark: SparkSession, data_dir: str, tables: PublishedTables) -> None:
     """Start the published tables that no upload has filled with the stock snapshot and the sales feed."""
     written = {}

@@ -1,4 +1,4 @@
-"""Readers for the three input tables.
+"""Readers for the input tables.
 
 Each reader binds the columns by name and casts them to the declared type,
 so a table written by another system with a slightly different physical type
@@ -66,10 +66,20 @@ UPLOAD_FILES = T.StructType(
     ]
 )
 
+UPLOAD_ARCHIVE = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("lead_time_days", T.IntegerType()),
+        T.StructField("uploaded_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "stock_snapshot": STOCK_SNAPSHOT,
     "sales_history": SALES_HISTORY,
     "upload_files": UPLOAD_FILES,
+    "upload_archive": UPLOAD_ARCHIVE,
 }
 
 
@@ -110,6 +120,10 @@ def read_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_files")
 
 
+def read_upload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "upload_archive")
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to the new folder ``path`` and read back, so that later uses don't compute it again."""
     df.write.parquet(path)
