@@ -181,15 +181,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     placed = members.join(ends, "key").join(groups, "node", "left").select("key", "node", "low", "size", "shared", own.alias("group"))
     low = groups.select(F.col("node").alias("low"), F.col("group").alias("low_group"))
     apart = placed.join(low, "low", "left").where("group <> coalesce(low_group, low)")
-    bits = sets.select("node", "parity")
-    x = apart.join(bits, "node").alias("x")
-    y = placed.join(apart.select("key").distinct(), "key", "left_semi").join(bits, "node").alias("y")
+    open_keys = placed.join(apart.select("key").distinct(), "key", "left_semi")
+    own_keys = open_keys.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    told = stored(sets.select("node", "parity").join(own_keys, "node"), folder, "apart")
+    x, y = apart.join(told, "node").alias("x"), open_keys.join(told, "node").alias("y")
     most, both = F.least("x.shared", "y.shared"), F.col("x.size") + F.col("y.size")
     flipped = sum(F.bit_count(F.col("x.parity")[k].bitwiseXOR(F.col("y.parity")[k])) for k in range(SLOTS // 64))
     second = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
                & (100 * most >= percent * (both - most))
-               & ((100 + percent) * flipped <= (100 - percent) * both))
+               & ((100 + percent) * flipped <= (100 - percent) * both)
+               # Similar nodes share most of their keys. They meet at the first of them only.
+               & (F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
