@@ -152,3 +152,22 @@ def restock_cost_by_category(plan: DataFrame) -> DataFrame:
         F.coalesce(F.sum("order_cost"), zero).cast("decimal(38,2)").alias("cost"),
         F.coalesce(F.sum("order_revenue"), zero).cast("decimal(38,2)").alias("revenue"),
     )
+
+
+#: Columns of the printed restock report, by the plan column that each shows.
+REPORT_COLUMNS = {
+    "product_name": "Product",
+    "category": "Category",
+    "current_stock": "Stock",
+    "days_remaining": "Days Left",
+    "forecast_daily": "Daily Fcst",
+    "units_to_order": "Order Qty",
+    "order_cost": "Order Cost (₹)",
+    "urgency": "Urgency",
+    "order_by": "Order By",
+}
+
+
+def restock_report(plan: DataFrame) -> DataFrame:
+    """The plan as buyers read it: nine columns under display names, most urgent first."""
+    return order_plan(plan).select([F.col(column).alias(name) for column, name in REPORT_COLUMNS.items()])

@@ -53,6 +53,11 @@ def restock_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     return rs_ops.restock_summary(restock_plan(spark, data_dir, as_of))
 
 
+def restock_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The restock plan under display names."""
+    return rs_ops.restock_report(restock_plan(spark, data_dir, as_of))
+
+
 def top_restock(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """The fifteen most urgent plan rows, by order cost."""
     return rs_ops.top_restock(restock_plan(spark, data_dir, as_of))

@@ -36,7 +36,7 @@ from stockpulse.sources.tables import (
     write_partition,
     write_partitions,
 )
-from stockpulse.workspace import exists, job_folder
+from stockpulse.workspace import exists, is_file, job_folder
 
 
 def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def sales_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     reader = spark.readStream.schema(SALES_HISTORY)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return conform(reader.parquet(path), SALES_HISTORY)

@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file and not a folder, on any storage that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
+
+
 def move_if_absent(spark: SparkSession, source: str, target: str) -> None:
     """Rename the folder ``source`` to ``target``, unless that exists."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

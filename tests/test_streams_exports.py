@@ -82,7 +82,7 @@ def test_a_plan_after_each_delivery_batch(spark, small_dir, scratch):
 
 
 def test_restock_stream_equals_batch_plan_for_a_backlog(spark, small_dir, scratch):
-    got = feed.stream_restock_plan(spark, small_dir, out_dir=scratch)
+    got = feed.stream_restock_plan(spark, f"file:{small_dir}", out_dir=scratch)
     assert rows(got, ["product_id"]) == rows(planning.restock_plan(spark, small_dir), ["product_id"])
     assert spark.read.parquet(os.path.join(scratch, "plans")).select("step").distinct().count() == 1
 
@@ -125,7 +125,7 @@ def test_exports_read_back_unchanged(spark, small_dir, scratch):
     )  # made-up row with commas, quotes, a line break and non-Latin letters
     back = export_csv(odd_name, os.path.join(scratch, "odd"))
     assert back.collect() == odd_name.collect()
-    blanks = spark.createDataFrame([("P1", " Grains  "), ("P2", ""), ("P3", None)], "id string, name string")
+    blanks = spark.createDataFrame([("P1", " Grains  "), ("P2", ""), ("P3", None), ("P4", r"\N"), ("P5", r"\\N"), ("P6", "\\N\n")], "id string, name string")
     assert sorted(export_csv(blanks, os.path.join(scratch, "blanks")).collect()) == sorted(blanks.collect())
     sales = exports.export_sales_slice(spark, small_dir, out_dir=os.path.join(scratch, "sales"))
     want = distinct_lines(read_sales_history(spark, small_dir), sales.columns)
