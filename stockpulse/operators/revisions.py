@@ -1,8 +1,8 @@
-"""What changed since: day totals as first reported, and an inventory before and after an upload."""
+"""What changed or stands out: restated day totals, an inventory before and after an upload, and unusual sales days."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.operators.inventory import INVENTORY_COLUMNS
@@ -71,3 +71,28 @@ def inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             (value("new") - value("old")).cast("decimal(38,2)").alias("value_change"),
         )
     )
+
+
+def unusual_days(daily: DataFrame, days: int = 30, deviations: int = 3) -> DataFrame:
+    """Days whose units differ from the mean of the product's ``days`` days before by over ``deviations`` deviations.
+
+    ``daily`` has one row per product and date. Days without enough days before them are left out.
+    """
+    before = Window.partitionBy("product_id").orderBy("date").rowsBetween(-days, -1)
+    exact = F.col("units").cast("decimal(19,0)")
+    seen = daily.select(
+        "product_id",
+        "date",
+        "units",
+        F.count("units").over(before).alias("n"),
+        F.avg("units").over(before).alias("usual_units"),
+        F.stddev_samp("units").over(before).alias("usual_std"),
+        F.sum("units").over(before).cast("decimal(19,0)").alias("total"),
+        F.sum((exact * exact).cast("decimal(28,0)")).over(before).cast("decimal(28,0)").alias("squares"),
+    ).where(F.col("n") == days)
+    # Squared and multiplied out, the comparison holds whole numbers only: no rounding decides a close case.
+    off = (exact * days - F.col("total")).cast("decimal(17,0)")
+    spread = (F.col("squares") * days - F.col("total") * F.col("total")).cast("decimal(32,0)")
+    far = (off * off).cast("decimal(34,0)") * (days - 1) > spread * (deviations**2 * days)
+    kind = F.when(off > 0, "high").otherwise("low")
+    return seen.where(far).select("product_id", "date", "units", "usual_units", "usual_std", kind.alias("kind"))

@@ -208,6 +208,11 @@ def restated_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.restated_daily_totals(sales_lines(spark, data_dir, ["date", "recorded_at", *AMOUNT_COLUMNS]))
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a product sold far more or less than in the thirty days before."""
+    return revisions.unusual_days(unit_series(spark, data_dir))
+
+
 def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per product and date with the product's category."""
     return daily_category_units(sales_lines(spark, data_dir, ["date", "product_id", "category", "units_sold"]))

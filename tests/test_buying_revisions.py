@@ -74,3 +74,13 @@ def test_upload_adds_removes_and_changes_products(spark, scratch):
     }
     files_frame(spark, [("inventory", "a.csv", "bad")]).write.mode("overwrite").parquet(f"{scratch}/upload_files.parquet")
     assert uploads.inventory_upload_changes(spark, scratch).count() == 0
+
+
+def test_any_change_after_equal_days_is_unusual(spark):
+    start = dt.date(2026, 1, 1)
+    rows = [("P", start + dt.timedelta(days=k), 5 if k < 31 else 4) for k in range(33)]
+    found = revisions.unusual_days(spark.createDataFrame(rows, "product_id string, date date, units long")).collect()
+    # Day 32 is the first change. The day after differs by 29/30 from a mean with a deviation of 0.18: unusual too.
+    assert [(r.date, r.units, r.usual_std == 0, r.kind) for r in found] == [
+        (dt.date(2026, 2, 1), 4, True, "low"), (dt.date(2026, 2, 2), 4, False, "low"),
+    ]
