@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 @dataclass
@@ -33,9 +33,16 @@ class Words:
         return pd.util.hash_array(self.distinct.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
 
 
-def split_words(column: pa.Array) -> Words:
-    """Words between ASCII white space, with A-Z in lower case; a null text has none."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(column.fill_null("")))
+def split_words(column: pa.Array, keep_case: str | None = None) -> Words:
+    """Words between ASCII white space, with A-Z in lower case; a null text has none.
+
+    Texts that contain ``keep_case`` keep their capitals.
+    """
+    column = column.fill_null("")
+    lower = pc.ascii_lower(column)
+    if keep_case is not None:
+        lower = pc.if_else(pc.match_substring(column, keep_case), column, lower)
+    lists = pc.ascii_split_whitespace(lower)
     coded = lists.flatten().dictionary_encode()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets -= offsets[0]
@@ -105,7 +112,8 @@ class WordBpe:
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(bounds, ids): text i has ``ids[bounds[i]:bounds[i + 1]]``, of which ``end`` is the last."""
-        words = split_words(column)
+        # In lower case, ``<|ENDOFTEXT|>`` would turn into the mark of a text's end.
+        words = split_words(column, keep_case="<|")
         lengths, flat = self.ids_of(words.distinct.to_pylist())
         # The end id follows each text's words as if it were one more word.
         lengths, flat = np.append(lengths, 1), np.append(flat, np.uint32(end))
