@@ -8,6 +8,7 @@ of its class. Context enters twice: by the unit just before, and by attention ov
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,9 +16,11 @@ CLASSES = 48
 #: Units with an own entry in the tables; the others share one per class.
 OWN = 2048
 SIZE = 16
-#: Units scored at a time, and units before them that they can also see. A unit sees from CONTEXT to
-#: CONTEXT + STRIDE - 1 units back, by its place in the stream, so equal texts get nearly equal scores.
+#: Units of a text scored at a time, and units before them that they can also see. A unit sees from CONTEXT
+#: to CONTEXT + STRIDE - 1 units back, by its place in its text.
 STRIDE, CONTEXT = 32, 16
+#: Blocks of STRIDE units in one training step.
+BATCH = 64
 #: Units beside which the others are seen when their classes are made.
 BESIDE = 128
 
@@ -25,6 +28,35 @@ BESIDE = 128
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+@dataclass
+class Blocks:
+    """A stream laid out in blocks of STRIDE, so that every text begins a block of its own.
+
+    The rest of a text's last block is filled up. Units never see what comes later, so they don't see the filling.
+    """
+
+    slots: np.ndarray
+    classes: np.ndarray
+    texts: np.ndarray
+    #: Where the stream's units lie in the blocks.
+    places: np.ndarray
+    real: np.ndarray
+
+    def part(self, start: int, end: int) -> tuple[np.ndarray, ...]:
+        return tuple(x[start:end] for x in (self.slots, self.classes, self.texts, self.real))
+
+
+def added_up(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows that holds the sums of the ``rows`` with the same place."""
+    total = np.zeros((size, rows.shape[1]), dtype=np.float32)
+    if len(places):
+        order = np.argsort(places.astype(np.int16), kind="stable")
+        ordered = places[order]
+        firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        total[ordered[firsts]] = np.add.reduceat(rows[order], firsts, axis=0)
+    return total
+
+
 def most_common(counts: np.ndarray, n: int) -> np.ndarray:
     return np.argsort(-counts, kind="stable")[:n]
 
@@ -86,8 +118,7 @@ class AttentionModel:
         units from ``successors``, which counts them by slot and class. Both default to the stream's own.
         """
         rng = np.random.default_rng(3)
-        inputs, targets, _ = self.stream(units)
-        own = inputs, targets, np.ones(len(units))
+        own = self.before(units), units, np.ones(len(units))
         self.classes = unit_classes(pairs or own, weights, rng)
         counts = weights + 0.1
         self.share = np.log(counts / np.bincount(self.classes, counts, CLASSES)[self.classes]).astype(np.float32)
@@ -103,27 +134,43 @@ class AttentionModel:
         self.tables = {name: table.astype(np.float32) for name, table in self.tables.items()}
         return self.train(units, updates)
 
-    def train(self, units: np.ndarray, updates: int, rate: float = 0.01, batch: int = 64) -> AttentionModel:
-        """Improve the tables by ``updates`` steps of falling size over random stretches of a stream."""
+    def train(self, units: np.ndarray, updates: int | None = None, rate: float = 0.01) -> AttentionModel:
+        """Improve the tables by steps of falling size over a stream, of which each step takes BATCH blocks.
+
+        The steps go through the whole stream in random order: once, or as often as ``updates`` steps do.
+        """
         rng = np.random.default_rng(3)
-        inputs, targets, texts = self.stream(units)
+        blocks = self.blocks(units)
+        starts = np.arange(0, len(blocks.slots), BATCH * STRIDE)
+        updates = len(starts) if updates is None else updates
         first = {name: np.zeros_like(t) for name, t in self.tables.items()}
         second = {name: np.zeros_like(t) for name, t in self.tables.items()}
-        blocks = len(inputs) // STRIDE
-        for step in range(1, updates + 1 if blocks else 1):
-            start = int(rng.integers(0, max(1, blocks - batch + 1))) * STRIDE
-            part = slice(start, start + batch * STRIDE)
-            for name, g in self.gradients(inputs[part], targets[part], texts[part]).items():
+        for step in range(1, updates + 1 if len(starts) else 1):
+            if (step - 1) % len(starts) == 0:
+                order = rng.permutation(starts)
+            start = order[(step - 1) % len(starts)]
+            for name, g in self.gradients(*blocks.part(start, start + BATCH * STRIDE)).items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
                 size = rate * (1 - step / (updates + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
                 self.tables[name] -= size * first[name] / (np.sqrt(second[name]) + 1e-6)
         return self
 
-    def stream(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each unit with the one before it and the number of its text."""
-        inputs = np.concatenate([[self.end], units[:-1]]) if len(units) else units
-        return inputs, units, np.cumsum(inputs == self.end)
+    def before(self, units: np.ndarray) -> np.ndarray:
+        """The unit before each unit."""
+        return np.concatenate([[self.end], units[:-1]]) if len(units) else units
+
+    def blocks(self, units: np.ndarray) -> Blocks:
+        inputs = self.before(units)
+        starts = np.flatnonzero(inputs == self.end)
+        lengths = np.diff(np.append(starts, len(units)))
+        room = -(-lengths // STRIDE) * STRIDE
+        places = np.arange(len(units)) + np.repeat(np.cumsum(room) - room - starts, lengths)
+        slots, classes = np.zeros(room.sum(), dtype=np.int64), np.zeros(room.sum(), dtype=np.int64)
+        slots[places], classes[places] = self.slots[inputs], self.classes[units]
+        real = np.zeros(len(slots), dtype=bool)
+        real[places] = True
+        return Blocks(slots, classes, np.repeat(np.arange(len(room), dtype=np.int32), room), places, real)
 
     def attend(self, slots: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Masked attention of blocks of STRIDE inputs over themselves and the CONTEXT inputs before."""
@@ -153,38 +200,38 @@ class AttentionModel:
         logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
         return logits
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, texts: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean log loss of one stretch."""
-        slots = self.slots[inputs]
+    def gradients(self, slots: np.ndarray, classes: np.ndarray, texts: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean log loss of some blocks."""
         mine, seen, query, key, value, share = self.attend(slots, texts)
-        attended = (share @ value).reshape(-1, SIZE)[: len(slots)]
+        attended = (share @ value).reshape(-1, SIZE)
         error = np.exp(self.class_logs(slots, attended))
-        error[np.arange(len(slots)), self.classes[targets]] -= 1
-        error /= len(slots)
-        found = {name: np.zeros_like(table) for name, table in self.tables.items()}
-        np.add.at(found["next"], slots, error)
-        found["out"] = attended.T @ error
-        back = np.zeros((mine.size, SIZE), dtype=np.float32)
-        back[: len(slots)] = error @ self.tables["out"].T
-        back = back.reshape(*mine.shape, SIZE)
-        np.add.at(found["value"], seen, share.transpose(0, 2, 1) @ back)
+        error[np.arange(len(slots)), classes] -= 1
+        error *= (real / np.float32(real.sum()))[:, None]
+        back = (error @ self.tables["out"].T).reshape(*mine.shape, SIZE)
         to_share = back @ value.transpose(0, 2, 1)
         to_score = share * (to_share - (share * to_share).sum(axis=2, keepdims=True))
-        np.add.at(found["query"], mine, to_score @ key)
-        np.add.at(found["key"], seen, to_score.transpose(0, 2, 1) @ query)
-        found["place"] = to_score.sum(axis=0)
-        return found
+        to_seen = np.concatenate([share.transpose(0, 2, 1) @ back, to_score.transpose(0, 2, 1) @ query], axis=2)
+        to_seen = added_up(to_seen.reshape(-1, 2 * SIZE), seen.ravel(), OWN + CLASSES)
+        to_mine = added_up(np.concatenate([error, (to_score @ key).reshape(-1, SIZE)], axis=1), slots, OWN + CLASSES)
+        return {
+            "next": to_mine[:, :CLASSES],
+            "query": to_mine[:, CLASSES:],
+            "value": to_seen[:, :SIZE],
+            "key": to_seen[:, SIZE:],
+            "out": attended.T @ error,
+            "place": to_score.sum(axis=0),
+        }
 
     def log_probabilities(self, units: np.ndarray, step: int = 256 * STRIDE) -> np.ndarray:
         """Natural log of each unit's probability after those before it in its text; each counts once."""
-        inputs, targets, texts = self.stream(units)
-        slots, classes, found = self.slots[inputs], self.classes[targets], np.empty(len(units), dtype=np.float32)
-        for start in range(0, len(units), step):
-            # The stretch before the first block is scored already and only gives context.
+        blocks = self.blocks(units)
+        found = np.empty(len(blocks.slots), dtype=np.float32)
+        for start in range(0, len(found), step):
+            # The block before the first one is scored already and only gives context.
             before = min(start, STRIDE)
-            part = slice(start - before, start + step)
-            share, value = self.attend(slots[part], texts[part])[:-3:-1]
-            own = slice(start, min(start + step, len(units)))
-            attended = (share[before // STRIDE :] @ value[before // STRIDE :]).reshape(-1, SIZE)[: own.stop - start]
-            found[own] = self.class_logs(slots[own], attended)[np.arange(own.stop - start), classes[own]]
-        return found + self.share[targets]
+            slots, classes, texts, _ = blocks.part(start - before, start + step)
+            share, value = self.attend(slots, texts)[:-3:-1]
+            attended = (share[before // STRIDE :] @ value[before // STRIDE :]).reshape(-1, SIZE)
+            logs = self.class_logs(slots[before:], attended)
+            found[start : start + step] = logs[np.arange(len(logs)), classes[before:]]
+        return found[blocks.places] + self.share[units]

@@ -1,7 +1,7 @@
 """Log probabilities of whole texts under a language model learned from the corpus.
 
 Counts of words, of subwords and of what follows them cover all training documents. The attention model
-(``attention.py``) starts from a fixed number of them, then goes on with a fixed share of all, in every task
+(``attention.py``) starts from a fixed number of them, then goes on with all of them, in every task
 for itself, and the tasks' models are averaged. A word is predicted in two ways, which are mixed: by its
 subwords one after the other, and as a whole, by the class that the attention expects next and the word's
 share of that class in the corpus. Every subword of every text is scored once.
@@ -23,14 +23,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.attention import BESIDE, STRIDE, AttentionModel, followed, most_common
+from stockpulse.llm.attention import BESIDE, AttentionModel, followed, most_common
 from stockpulse.llm.corpus import run_folder, steps, stored, texts
 from stockpulse.llm.words import WordBpe, Words, split_words, spread, word_bpe
 
 #: Common words whose counts every executor gets, about.
 COMMON_WORDS = 300_000
-#: One in so many training documents also trains the attention, beside those it starts from.
-TRAINS = 16
+#: Text bytes that are worked on at a time: each takes about 60 bytes of arrays.
+STEP = 2 << 20
 
 
 def stream_of(column: pa.Array, encoder: WordBpe, end: int) -> tuple[Words, np.ndarray]:
@@ -46,7 +46,7 @@ def corpus_counts(docs: DataFrame, vocabulary: Broadcast, end: int, folder: str)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_bpe(vocabulary.value)
-        for batch in steps(batches):
+        for batch in steps(batches, most=STEP):
             words, stream = stream_of(batch["text"], encoder, end)
             n = np.bincount(words.codes, minlength=len(words.distinct))
             pairs, times = np.unique(np.append(end, stream[:-1]) * (end + 1) + stream, return_counts=True)
@@ -133,7 +133,7 @@ def successor_counts(pairs: DataFrame, slots: np.ndarray, classes: np.ndarray) -
 
 
 def trained_on(train: DataFrame, model: AttentionModel, vocabulary: Broadcast) -> None:
-    """Train ``model`` further, on a share of ``train`` that grows with it."""
+    """Train ``model`` further, on all of ``train``."""
     shared = train.sparkSession.sparkContext.broadcast(model)
     names, schema = list(model.tables), "weight double, tables binary"
 
@@ -143,9 +143,9 @@ def trained_on(train: DataFrame, model: AttentionModel, vocabulary: Broadcast) -
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, n = copy.copy(shared.value), 0
         own.tables = {name: table.copy() for name, table in own.tables.items()}
-        for batch in steps(batches):
+        for batch in steps(batches, most=STEP):
             stream = stream_of(batch["text"], word_bpe(vocabulary.value), own.end)[1]
-            own.train(stream, -(-len(stream) // (64 * STRIDE)), rate=0.001)
+            own.train(stream, rate=0.001)
             n += len(stream)
         if n:
             yield rows(np.concatenate([own.tables[name].ravel() for name in names]), float(n))
@@ -158,8 +158,7 @@ def trained_on(train: DataFrame, model: AttentionModel, vocabulary: Broadcast) -
         if weight:
             yield rows(total / weight, weight)
 
-    chosen = train.where(F.pmod(F.xxhash64("text"), F.lit(TRAINS)) == 0)
-    found = chosen.mapInArrow(fit, schema).repartition(16).mapInArrow(average, schema).toArrow()
+    found = train.mapInArrow(fit, schema).repartition(16).mapInArrow(average, schema).toArrow()
     for batch in average(iter(found.combine_chunks().to_batches())):
         flat, at = np.frombuffer(batch["tables"][0].as_py(), "<f4"), 0
         for name in names:
@@ -220,7 +219,8 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, sample: int = 1
     Words stand between ASCII white space, A-Z in lower case, and an end follows each text. Returns doc_id,
     n_tokens (words and end), n_known (those that the training documents have), train_tokens, base_score
     (log10 probability by smoothed word frequencies) and score (by the model), one row per row of ``docs``.
-    Null and empty texts consist of the end. Without training documents nothing is known and all words get
+    Null and empty texts consist of the end. Equal texts get equal scores. Other columns of ``docs`` are ignored.
+    Without training documents nothing is known and all words get
     the probability that the untrained model gives them.
     """
     spark = docs.sparkSession
@@ -233,7 +233,7 @@ def score_texts(docs: DataFrame, vocabulary: str, learn: Column, sample: int = 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, encoder = shared.value, word_bpe(text.value)
-        for batch in steps(batches):
+        for batch in steps(batches, most=STEP):
             words, codes, bounds, counts_, whole, spelled = model.parts(batch["text"], encoder)
             common, n = counts_ >= 0, np.maximum(counts_, 0)
             sums = [np.where(common, model.base(n), 0), counts_ > 0, np.where(common, model.mixed(n * whole, spelled), 0)]

@@ -5,8 +5,10 @@ All texts, labels, urls and pages here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +73,15 @@ def test_token_files_hold_every_id_in_order(docs, scratch, vocabulary):
     assert len(ids) == len(mask) == 16
 
 
+def test_marks_in_capitals_are_ordinary_text(vocabulary):
+    rows = ["Ein <|ENDOFTEXT|> und <|endoftext|> im Text<|StartOfText|>", None, "ÄRGER, plain <| Text"]
+    encoder = WordBpe(vocabulary)
+    bounds, ids = encoder.encode(pa.array(rows), END)
+    for k, row in enumerate(rows):
+        expected = encoder.tokenizer.encode(row or "", add_special_tokens=False).ids + [END]
+        assert ids[bounds[k] : bounds[k + 1]].tolist() == expected
+
+
 def test_fingerprints(docs):
     found = {r.doc_id: r for r in fingerprints_with_edits(docs, 3).collect()}
     ordered = docs.orderBy("doc_id").collect()
@@ -139,7 +150,26 @@ def test_language_model(spark, docs, vocabulary):
     found = {r.doc_id: r for r in score_texts(docs, vocabulary, F.col("doc_id") != 30, sample=20).collect()}
     assert found[0].n_tokens == found[0].n_known == 1 and found[21].n_tokens == 4001
     assert all(r.score < 0 and np.isfinite(r.score) for r in found.values())
-    assert found[24].score == pytest.approx(found[27].score, rel=0.05)  # see CONTEXT: how much a unit sees varies with its place
+    assert found[24].score == pytest.approx(found[27].score, rel=1e-7)  # the same text at another place
+
+    def tokens(text):
+        lower = "".join(c.lower() if c.isascii() else c for c in text or "")
+        return [w for w in re.split(r"[ \t-\r]+", lower) if w] + [None]
+
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    seen = Counter(t for k, text in texts.items() if k != 30 for t in tokens(text))
+    total, distinct = seen.total(), len(seen) - 1
+    for k, text in texts.items():
+        expected = sum(math.log10((seen[t] + 0.5) / (total + 0.5 * (distinct + 2))) for t in tokens(text))
+        assert (found[k].train_tokens, found[k].base_score) == (total, pytest.approx(expected, rel=1e-9))
+
+
+def test_score_depends_on_the_text_alone():
+    stream = np.random.default_rng(1).integers(0, 50, 3000)
+    stream[::97] = 50
+    model = AttentionModel(51, 50).fit(stream, np.bincount(stream, minlength=51), updates=20)
+    alone = model.log_probabilities(stream[98:195])
+    assert np.allclose(model.log_probabilities(stream)[98:195], alone, atol=1e-6)
 
 
 def test_scores_count_rare_words_as_common_ones(docs, vocabulary, monkeypatch):
