@@ -152,7 +152,7 @@ class AttentionModel:
             for name, g in self.gradients(*blocks.part(start, start + BATCH * STRIDE)).items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
-                size = rate * (1 - step / (updates + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+                size = rate * (1 - step / (updates + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
                 self.tables[name] -= size * first[name] / (np.sqrt(second[name]) + 1e-6)
         return self
 
