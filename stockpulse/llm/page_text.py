@@ -209,9 +209,13 @@ def text_blocks(page: str) -> list[Block]:
         pieces.clear()
         links.clear()
 
-    while found := TOKEN.search(page, at):
+    # Behind the last ">" no tag can end. Looking for one from every "<" there would take quadratic time.
+    last = page.rfind(">") + 1
+    while found := TOKEN.search(page, at, last):
         add(page[at : found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0].endswith("-->"):  # a comment to the end of the page
+            at = len(page)
         tag = (found[2] or "").lower()
         if tag in SKIPPED:
             if found[1] or tag in endless or (found[3].endswith("/") and not UNQUOTED_END.search(found[3])):
@@ -246,7 +250,7 @@ def text_blocks(page: str) -> list[Block]:
                     articles.append(stack[-1])
                 if tag == "hr":
                     stack.pop()
-    add(page[at:])
+    add(page[at:].partition("<!--")[0])
     close()
     settle(blocks, places, articles)
     return blocks

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -275,3 +276,14 @@ def test_empty_tables(spark, scratch, vocabulary):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert pa.types.is_int64(results[0].toArrow()["doc_id"].type)
+
+
+@pytest.mark.parametrize(
+    ("tail", "expected"),
+    [("a <b " * 200_000, "a <b"), ("x<!-- gone <p> gone", "x"), ("x<!-- gone", "x"), ("x <!-- gone --> y", "x y"), ("1 < 2", "1 < 2")],
+)
+def test_ends_of_pages_without_closed_tags(tail, expected):
+    start = time.process_time()
+    text = " ".join(b.text for b in text_blocks(f"<p>{tail}"))
+    assert text.startswith(expected) and "gone" not in text
+    assert time.process_time() - start < 5
