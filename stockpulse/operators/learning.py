@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,15 @@ from stockpulse.functions import half_even, is_weekend, trend_label
 from stockpulse.policy import DEFAULT_POLICY, Policy
 
 FEATURES = ["dow", "month", "day", "lag7", "lag14", "roll7", "is_weekend"]
+#: What the trees see: the history features by the number of their bin.
+BINNED_FEATURES = ["dow", "month", "day", "lag7_bin", "lag14_bin", "roll7_bin", "is_weekend"]
+HISTORY_FEATURES = ["lag7", "lag14", "roll7"]
+#: Values of a feature that a tree tells apart; bins between quantiles, and bins above them.
+MAX_BINS = 32
+QUANTILES = 22
+TOP_BINS = 8
+#: The training uses fewer tasks than there are cores if these would get fewer binned rows each.
+ROWS_PER_TASK = 10_000
 #: Rows dropped at the start of each series: the longest lag.
 WARMUP_ROWS = 14
 
@@ -100,15 +109,40 @@ def future_features(train: DataFrame, start: dt.date, horizon: int = 7) -> DataF
     )
 
 
+def bin_edges(quantiles: list[float]) -> list[float]:
+    """Bounds of bins: a feature's quantiles, and even ratios from the last but one to its maximum.
+
+    So a few products that sell far more than all others don't share a bin with the upper end of the rest.
+    """
+    *lower, top = quantiles
+    base = max(lower[-1], 1.0)
+    upper = [base * (top / base) ** (k / TOP_BINS) for k in range(1, TOP_BINS)] if top > base else []
+    return [float("-inf"), *sorted({*lower, *upper}), float("inf")]
+
+
+def history_bins(train: DataFrame) -> Bucketizer:
+    """The stage that puts the history features into bins, no more than a tree tells apart."""
+    steps = [i / QUANTILES for i in range(QUANTILES + 1)]
+    found = train.approxQuantile(HISTORY_FEATURES, steps, 0.001)
+    return Bucketizer(
+        inputCols=HISTORY_FEATURES,
+        outputCols=[f"{name}_bin" for name in HISTORY_FEATURES],
+        splitsArray=[bin_edges(quantiles) for quantiles in found],
+        handleInvalid="keep",
+    )
+
+
 def demand_regressor(
     max_iter: int = 200, step_size: float = 0.05, max_depth: int = 4, seed: int = 42
 ) -> Pipeline:
-    """Feature assembly plus the boosted-tree regressor, as an unfitted pipeline."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    """Feature assembly plus the boosted-tree regressor, as an unfitted pipeline over binned, weighted rows."""
+    assembler = VectorAssembler(inputCols=BINNED_FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         predictionCol="prediction",
+        maxBins=MAX_BINS,
         maxIter=max_iter,
         stepSize=step_size,
         maxDepth=max_depth,
@@ -119,9 +153,23 @@ def demand_regressor(
 
 
 def fit_demand_model(train: DataFrame, **params) -> PipelineModel:
-    """Train one regressor on all products' feature rows (an eager Spark job)."""
-    data = train.select(*FEATURES, F.col("label").cast("double").alias("label"))
-    return demand_regressor(**params).fit(data)
+    """Train one regressor on all products' feature rows (an eager Spark job).
+
+    Trees see a history feature only by its bin. So rows with the same calendar day and bins are one row for them, with
+    the mean label and the number of rows as its weight: least squares finds the same splits and leaves. There are far
+    fewer such rows than product days, and their number hardly grows with the number of products.
+    """
+    bins = history_bins(train)
+    # As integers the bins are ordered numbers for the trees, not categories.
+    binned = bins.transform(train).select(*[F.col(name).cast("int").alias(name) for name in BINNED_FEATURES], "label")
+    rows = binned.groupBy(*BINNED_FEATURES).agg(
+        F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("weight")
+    ).persist()
+    # Each tree takes several short jobs, which many small tasks would only slow down.
+    tasks = min(1 + rows.count() // ROWS_PER_TASK, train.sparkSession.sparkContext.defaultParallelism)
+    model = demand_regressor(**params).fit(rows.coalesce(tasks))
+    rows.unpersist()
+    return PipelineModel(stages=[bins, *model.stages])
 
 
 def predict_daily(model: PipelineModel, future: DataFrame) -> DataFrame:

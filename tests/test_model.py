@@ -59,3 +59,23 @@ def test_table_version_follows_the_files(spark, tmp_path):
     assert learning.table_version(spark, path) == before
     spark.range(5).write.mode("overwrite").parquet(path)
     assert learning.table_version(spark, path) != before
+
+
+def test_more_products_with_the_same_sales_train_on_no_more_rows(spark, monkeypatch):
+    sizes, regressor = [], ml.demand_regressor
+
+    class Counted:
+        def __init__(self, **params):
+            self.found = regressor(**params)
+
+        def fit(self, rows):
+            sizes.append(rows.count())
+            return self.found.fit(rows)
+
+    monkeypatch.setattr(ml, "demand_regressor", Counted)
+    train = ml.training_features(weekly_pattern(spark)).persist()
+    more = train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    few, many = ml.fit_demand_model(train, max_iter=3), ml.fit_demand_model(more, max_iter=3)
+    assert sizes[0] == sizes[1]
+    future = ml.future_features(train, START + dt.timedelta(days=83), 7)
+    assert sorted(ml.predict_daily(few, future).collect()) == sorted(ml.predict_daily(many, future).collect())
