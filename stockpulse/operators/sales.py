@@ -6,8 +6,8 @@ sales are the sum of its distinct lines.
 
 Scale notes: one product (the house water pack) carries a tenth of all lines.
 Every aggregation here is a plain ``groupBy`` so Spark's partial aggregation
-collapses the hot product map-side before the shuffle; de-duplication
-shuffles by ``line_id``, which is uniform.  Windows only ever run over the
+collapses the hot product map-side before the shuffle, or works on lines dealt
+out by product and day, of which the hot product has many.  Windows only ever run over the
 per-product daily series, whose length is bounded by the calendar.
 """
 
@@ -43,9 +43,21 @@ UNIT_COLUMNS = ["date", "product_id", "units_sold"]
 AMOUNT_COLUMNS = ["units_sold", "cost_price", "selling_price", "revenue", "profit"]
 #: Columns that a line's revenue is computed from.
 REVENUE_COLUMNS = ["units_sold", "selling_price", "revenue"]
+#: Stored bytes of the columns in use that one task takes, and a size that only stands for an unknown one.
+BYTES_PER_TASK = 2 << 20
+UNKNOWN_BYTES = 1 << 50
 MONEY_COLUMNS = CORE_COLUMNS + ["cost_price", "selling_price", "revenue", "profit"]
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` over a number of tasks that grows with its size, so that none needs more memory.
+
+    Frames whose size Spark can't tell, such as local rows, stay as they are.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df if size >= UNKNOWN_BYTES else df.repartition(1 + size // BYTES_PER_TASK, *keys)
+
+
 def distinct_lines(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each ``line_id`` once, keeping ``line_id`` and ``columns`` (all by default).
 
@@ -54,9 +66,13 @@ def distinct_lines(sales: DataFrame, columns: list[str] | None = None) -> DataFr
     ``dropDuplicates(["line_id"])``, whose ``first()`` buffers force a
     sort-based aggregate, this runs as a hash aggregate; and because only the
     wanted columns are selected first, the Parquet scan reads only those.
+
+    Copies meet by product and date if both are wanted, so that sums per
+    product and day need no further exchange, else by line id.
     """
     cols = [c for c in (columns or LINE_COLUMNS) if c != "line_id"]
-    return sales.select("line_id", *cols).distinct()
+    keys = ["product_id", "date"] if {"product_id", "date"} <= set(cols) else ["line_id"]
+    return spread(sales.select("line_id", *cols), *keys).distinct()
 
 
 def line_revenue(c_units: str = "units_sold") -> Column:
@@ -176,7 +192,7 @@ def daily_category_units(lines: DataFrame) -> DataFrame:
     """The demand series with the category of each product's earliest line."""
     first = F.min_by(F.col("first"), F.col("date")).over(Window.partitionBy("product_id"))
     return (
-        daily_units(lines)
+        spread(daily_units(lines), "product_id")
         .withColumn("first", first)
         .select("product_id", "date", F.col("first.category").alias("category"), "units")
     )

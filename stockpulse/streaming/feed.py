@@ -151,7 +151,7 @@ def append_new_lines(batch: DataFrame, history: str) -> list:
     literals, so only the stored partitions of those days are read.
     """
     spark = batch.sparkSession
-    lines = batch.select(*LINE_COLUMNS).distinct()
+    lines = distinct_lines(batch)
     dates = [row["date"] for row in batch.select("date").distinct().collect()]
     if dates and exists(spark, history):
         stored = read_history(spark, history).where(F.col("date").isin(dates))
