@@ -18,7 +18,7 @@ from stockpulse.functions import half_even
 from stockpulse.operators import forecast as fc_ops
 from stockpulse.operators import learning as ml
 from stockpulse.operators import restock as rs_ops
-from stockpulse.operators.sales import daily_units, product_names
+from stockpulse.operators.sales import daily_units, product_names, spread
 from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.published import PublishedTables
@@ -45,7 +45,7 @@ def daily_series(spark: SparkSession, data_dir: str, until: dt.date | None = Non
 
 def training_features(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
     """The lagged feature table the demand model trains on."""
-    return ml.training_features(daily_series(spark, data_dir, until))
+    return ml.training_features(spread(daily_series(spark, data_dir, until), "product_id"))
 
 
 def kept_features(spark: SparkSession, daily: DataFrame, key: str, folder: str | None = None) -> DataFrame:
