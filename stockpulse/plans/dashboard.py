@@ -10,7 +10,14 @@ from stockpulse.operators import inventory as inv_ops
 from stockpulse.operators import kpis, revisions
 from stockpulse.operators import risks as risk_ops
 from stockpulse.operators.inventory import nan_to_null, stock_status_expr, stock_value
-from stockpulse.operators.sales import AMOUNT_COLUMNS, MONEY_COLUMNS, REVENUE_COLUMNS, daily_category_units, revenue_lines
+from stockpulse.operators.sales import (
+    AMOUNT_COLUMNS,
+    MONEY_COLUMNS,
+    REVENUE_COLUMNS,
+    daily_category_units,
+    revenue_lines,
+    spread,
+)
 from stockpulse.operators.sales import daily_product_sales as daily_sales_op
 from stockpulse.operators.sales import enrich_sales as enrich
 from stockpulse.plans.common import as_of_value, inventory, recent_sales_lines, sales_lines, unit_series
@@ -210,7 +217,7 @@ def restated_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a product sold far more or less than in the thirty days before."""
-    return revisions.unusual_days(unit_series(spark, data_dir))
+    return revisions.unusual_days(spread(unit_series(spark, data_dir), "product_id"))
 
 
 def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
