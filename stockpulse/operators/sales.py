@@ -206,6 +206,19 @@ def product_names(daily: DataFrame) -> DataFrame:
     )
 
 
+def line_names(lines: DataFrame) -> DataFrame:
+    """Per product: name and category of its earliest line, from lines that may hold copies.
+
+    Date and line id become one number, whose smallest value a hash aggregate finds. So the lines are neither sorted
+    nor sent anywhere: only the few names of each product are.
+    """
+    days = F.unix_date("date").cast("decimal(10,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)")
+    place = days + F.col("line_id").cast("decimal(20,0)")
+    names = lines.groupBy("product_id", "product_name", "category").agg(F.min(place).alias("place"))
+    first = names.groupBy("product_id").agg(F.min_by(F.struct("product_name", "category"), F.col("place")).alias("f"))
+    return first.select("product_id", "f.product_name", "f.category")
+
+
 def recent_lines(lines: DataFrame, first_date) -> DataFrame:
     """Lines dated on or after ``first_date``, with no upper bound."""
     return lines.filter(F.col("date") >= F.lit(first_date))

@@ -18,11 +18,11 @@ from stockpulse.functions import half_even
 from stockpulse.operators import forecast as fc_ops
 from stockpulse.operators import learning as ml
 from stockpulse.operators import restock as rs_ops
-from stockpulse.operators.sales import daily_units, product_names, spread
+from stockpulse.operators.sales import daily_units, line_names, product_names, spread
 from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.published import PublishedTables
-from stockpulse.sources.tables import read_by_product, table_path, write_by_product
+from stockpulse.sources.tables import read_by_product, read_sales_history, table_path, write_by_product
 from stockpulse.workspace import exists, job_folder, lasting_folder, move_if_absent
 
 #: Settings of the demand model: 200 trees, learning rate 0.05, depth 4, seed 42.
@@ -133,7 +133,7 @@ def ml_demand_forecast(spark: SparkSession, data_dir: str, as_of=None, horizon:
     a = as_of_value(as_of)
     model, train = demand_model(spark, data_dir)
     pred = ml.predict_daily(model, ml.future_features(train, a.day, horizon))
-    names = product_names(daily_units(sales_lines(spark, data_dir)))
+    names = line_names(read_sales_history(spark, data_dir))
     return ml.learned_forecast(pred, names, ml.recent_trend(train, DEFAULT_POLICY))
 
 
