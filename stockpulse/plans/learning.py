@@ -22,7 +22,7 @@ from stockpulse.operators.sales import daily_units, line_names, product_names, s
 from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.published import PublishedTables
-from stockpulse.sources.tables import read_by_product, read_sales_history, table_path, write_by_product
+from stockpulse.sources.tables import read_by_product, read_sales_history, stored, table_path, write_by_product
 from stockpulse.workspace import exists, job_folder, lasting_folder, move_if_absent
 
 #: Settings of the demand model: 200 trees, learning rate 0.05, depth 4, seed 42.
@@ -82,15 +82,18 @@ def demand_model(
     until: dt.date | None = None,
     settings: dict | None = None,
     folder: str | None = None,
+    daily: DataFrame | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
     """The demand model of the sales table and its training rows, both kept in shared storage.
 
     ``folder`` holds them; by default it lies beside the session's checkpoints, for later applications to use.
+    ``daily`` is the table's daily series up to ``until``, if the caller has it already.
     """
     path = table_path(data_dir, "sales_history")
     key = data_key(path, table_version(spark, path), until)
     places = {"features": None, "models": None} if folder is None else {n: f"{folder}/{n}" for n in ("features", "models")}
-    train = kept_features(spark, daily_series(spark, data_dir, until), key, places["features"])
+    daily = daily_series(spark, data_dir, until) if daily is None else daily
+    train = kept_features(spark, daily, key, places["features"])
     params = dict(MODEL_SETTINGS if settings is None else settings)
     return kept_model(spark, train, key, params, places["models"]), train
 
@@ -197,7 +200,11 @@ def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
     """Seven-day moving average as of ``cutoff`` against the following week's units."""
-    daily = daily_series(spark, data_dir)
+    return moving_average_errors(daily_series(spark, data_dir), cutoff)
+
+
+def moving_average_errors(daily: DataFrame, cutoff: dt.date) -> DataFrame:
+    """What ``moving_average_backtest`` returns, from the daily series."""
     before = daily.filter(F.col("date") <= F.lit(cutoff))
     s = fc_ops.series_sums(before.select("product_id", "date", "units"), DEFAULT_POLICY.moving_average_rows)
     fc = s.select("product_id", half_even(F.col("recent_mean") * F.lit(7.0), 1).alias("forecast_7d"))
@@ -216,12 +223,16 @@ def moving_average_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date
 
 
 def ml_forecast_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:
-    """Learned forecast trained on days up to ``cutoff`` against the following week and the moving average."""
-    model, train = demand_model(spark, data_dir, until=cutoff)
+    """Learned forecast trained on days up to ``cutoff`` against the following week and the moving average.
+
+    The sales lines are read once: model, actual units and moving average share the stored daily series.
+    """
+    daily = stored(daily_series(spark, data_dir), f"{job_folder(spark, 'backtest')}/days")
+    model, train = demand_model(spark, data_dir, until=cutoff, daily=daily.filter(F.col("date") <= F.lit(cutoff)))
     pred = ml.predict_daily(model, ml.future_features(train, cutoff, 7))
     predicted = pred.groupBy("product_id").agg(F.sum("predicted_units").alias("predicted_7d"))
-    actual = ml.backtest_actuals(daily_series(spark, data_dir), cutoff)
-    ma = moving_average_backtest(spark, data_dir, cutoff).select(
+    actual = ml.backtest_actuals(daily, cutoff)
+    ma = moving_average_errors(daily, cutoff).select(
         "product_id", F.col("forecast_7d").alias("ma_forecast_7d")
     )
     return (
