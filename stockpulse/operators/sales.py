@@ -198,14 +198,6 @@ def daily_category_units(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_names(daily: DataFrame) -> DataFrame:
-    """Per product: name and category of its earliest line, from ``daily_units`` rows."""
-    first = daily.groupBy("product_id").agg(F.min_by(F.col("first"), F.col("date")).alias("f"))
-    return first.select(
-        "product_id", F.col("f.product_name").alias("product_name"), F.col("f.category").alias("category")
-    )
-
-
 def line_names(lines: DataFrame) -> DataFrame:
     """Per product: name and category of its earliest line, from lines that may hold copies.
 

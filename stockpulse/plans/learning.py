@@ -18,7 +18,7 @@ from stockpulse.functions import half_even
 from stockpulse.operators import forecast as fc_ops
 from stockpulse.operators import learning as ml
 from stockpulse.operators import restock as rs_ops
-from stockpulse.operators.sales import daily_units, line_names, product_names, spread
+from stockpulse.operators.sales import daily_units, line_names, spread
 from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.published import PublishedTables
@@ -158,7 +158,7 @@ def forecast_of_lines(
         return fc_ops.moving_average(daily), fc_ops.MOVING_AVERAGE_MODEL
     model = kept_model(spark, train, key, dict(MODEL_SETTINGS if settings is None else settings))
     pred = ml.predict_daily(model, ml.future_features(train, as_of_value(as_of).day, 7))
-    return ml.learned_forecast(pred, product_names(daily), ml.recent_trend(train, DEFAULT_POLICY)), ml.LEARNED_MODEL
+    return ml.learned_forecast(pred, line_names(lines), ml.recent_trend(train, DEFAULT_POLICY)), ml.LEARNED_MODEL
 
 
 def forecast_auto(

@@ -29,3 +29,15 @@ def test_learned_forecast_names_products_without_sorting_lines(spark, scratch, m
     plan = seen[0]._jdf.queryExecution().sparkPlan().toString()
     steps = [line for line in plan.splitlines() if "Aggregate(" in line]
     assert "HashAggregate(" in steps[-1] and "HashAggregate(" in steps[-2]
+
+
+def test_automatic_forecast_names_products_from_lines_without_sorting_them(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(learning, "kept_features", lambda *_: spark.range(1))
+    monkeypatch.setattr(learning, "kept_model", lambda *_: None)
+    for step in ("future_features", "predict_daily", "recent_trend"):
+        monkeypatch.setattr(learning.ml, step, lambda *_: None)
+    monkeypatch.setattr(learning.ml, "learned_forecast", lambda _pred, names, _trend: seen.append(names))
+    learning.forecast_of_lines(spark.sql(f"SELECT DISTINCT * FROM {LINES}"), "auto", None, "key")
+    plan = seen[0]._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortAggregate(") <= 2 and {r.product_name for r in seen[0].collect()} == {"first", None}
