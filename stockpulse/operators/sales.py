@@ -43,19 +43,31 @@ UNIT_COLUMNS = ["date", "product_id", "units_sold"]
 AMOUNT_COLUMNS = ["units_sold", "cost_price", "selling_price", "revenue", "profit"]
 #: Columns that a line's revenue is computed from.
 REVENUE_COLUMNS = ["units_sold", "selling_price", "revenue"]
-#: Stored bytes of the columns in use that one task takes, and a size that only stands for an unknown one.
+#: Stored bytes of the columns in use that one task takes: the fastest size, and the most.
 BYTES_PER_TASK = 2 << 20
+MOST_BYTES_PER_TASK = 8 << 20
+#: To more tasks than this, Spark deals rows out only after it has gathered a whole split of the table in memory.
+DIRECT_TASKS = 200
+#: A size that only stands for an unknown one.
 UNKNOWN_BYTES = 1 << 50
 MONEY_COLUMNS = CORE_COLUMNS + ["cost_price", "selling_price", "revenue", "profit"]
 
 
+def tasks_for(df: DataFrame) -> int | None:
+    """The number of tasks that ``df`` asks for by its size; none if Spark can't tell the size, as of local rows."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size >= UNKNOWN_BYTES:
+        return None
+    return max(min(1 + size // BYTES_PER_TASK, DIRECT_TASKS), 1 + size // MOST_BYTES_PER_TASK)
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt out by ``keys`` over a number of tasks that grows with its size, so that none needs more memory.
 
-    Frames whose size Spark can't tell, such as local rows, stay as they are.
+    Frames whose size Spark can't tell stay as they are.
     """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df if size >= UNKNOWN_BYTES else df.repartition(1 + size // BYTES_PER_TASK, *keys)
+    tasks = tasks_for(df)
+    return df if tasks is None else df.repartition(tasks, *keys)
 
 
 def distinct_lines(sales: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -15,3 +15,8 @@ def test_larger_tables_get_more_tasks(spark, scratch, monkeypatch):
         assert found.count() == n
         tasks.append(found.rdd.getNumPartitions())
     assert tasks[1] > 2 * tasks[0] and tasks[1] > 8
+
+
+def test_tasks_grow_before_there_are_too_many_to_send_rows_to_directly(spark):
+    sizes = [sales.tasks_for(spark.range(megabytes << 17)) for megabytes in (100, 1_000, 1_600, 16_000)]
+    assert sizes == [51, 200, 201, 2_001]
