@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockpulse.functions import half_even, is_weekend, trend_label
@@ -36,13 +36,21 @@ WARMUP_ROWS = 14
 LEARNED_MODEL = "Gradient-Boosted Trees (Spark MLlib)"
 
 
+def series() -> WindowSpec:
+    """Each product's own rows, to be ordered by date.
+
+    The hash comes first because numbers sort much faster than product codes, which often begin alike.
+    """
+    return Window.partitionBy(F.xxhash64("product_id"), "product_id")
+
+
 def training_features(daily: DataFrame) -> DataFrame:
     """Feature rows at series position 14 or later (0-based), label = the day's units.
 
     ``daily`` has one row per product and date with ``units``.  Offsets
     count rows, not calendar days.
     """
-    w = Window.partitionBy("product_id").orderBy("date")
+    w = series().orderBy("date")
     y = F.col("units")
     feats = daily.select(
         "product_id",
@@ -69,7 +77,7 @@ def training_features(daily: DataFrame) -> DataFrame:
 
 def frozen_history(train: DataFrame) -> DataFrame:
     """Per product: 7th-last and 14th-last label (mean if too short) and mean of the last 7."""
-    w = Window.partitionBy("product_id").orderBy(F.col("date").desc())
+    w = series().orderBy(F.col("date").desc())
     y = F.col("label")
     ranked = train.select("product_id", y, F.row_number().over(w).alias("rn"))
     agg = ranked.groupBy("product_id").agg(
@@ -122,8 +130,9 @@ def bin_edges(quantiles: list[float]) -> list[float]:
 
 def history_bins(train: DataFrame) -> Bucketizer:
     """The stage that puts the history features into bins, no more than a tree tells apart."""
-    steps = [i / QUANTILES for i in range(QUANTILES + 1)]
-    found = train.approxQuantile(HISTORY_FEATURES, steps, 0.001)
+    steps = F.array(*[F.lit(i / QUANTILES) for i in range(QUANTILES + 1)])
+    # Units are small whole numbers, so exact quantiles come from counts of few values, faster than from a sketch.
+    found = train.select(*[F.percentile(name, steps) for name in HISTORY_FEATURES]).first()
     return Bucketizer(
         inputCols=HISTORY_FEATURES,
         outputCols=[f"{name}_bin" for name in HISTORY_FEATURES],
@@ -192,7 +201,7 @@ def summarize_predictions(pred: DataFrame, value: str = "predicted_units") -> Da
 
 def recent_trend(train: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Trend rule over each product's last 30 training labels."""
-    w = Window.partitionBy("product_id").orderBy(F.col("date").desc())
+    w = series().orderBy(F.col("date").desc())
     ranked = train.select("product_id", "label", F.row_number().over(w).alias("rn")).filter(
         F.col("rn") <= policy.recent_trend_rows
     )

@@ -18,7 +18,7 @@ from stockpulse.functions import half_even
 from stockpulse.operators import forecast as fc_ops
 from stockpulse.operators import learning as ml
 from stockpulse.operators import restock as rs_ops
-from stockpulse.operators.sales import daily_units, line_names, spread
+from stockpulse.operators.sales import daily_units, line_names, spread, tasks_for
 from stockpulse.plans.common import as_of_value, inventory, sales_lines, unit_series
 from stockpulse.policy import DEFAULT_POLICY
 from stockpulse.sources.published import PublishedTables
@@ -49,13 +49,15 @@ def training_features(spark: SparkSession, data_dir: str, until: dt.date | None
 
 
 def kept_features(spark: SparkSession, daily: DataFrame, key: str, folder: str | None = None) -> DataFrame:
-    """The training rows of a daily series, written once per ``key``, bucketed and sorted by product.
+    """The training rows of a daily series, written once per ``key``, bucketed by product.
 
-    Windows and joins by product then need no exchange. ``folder`` is the place of all such tables.
+    Windows and joins by product then need no exchange. There are more buckets for a longer series, so that none gets too
+    large for a task. ``folder`` is the place of all such tables.
     """
     path = f"{folder or lasting_folder(spark, 'features')}/{key}"
     if not exists(spark, f"{path}/_SUCCESS"):
-        write_by_product(ml.training_features(daily), path)
+        buckets = max(tasks_for(daily) or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        write_by_product(ml.training_features(daily.repartition(buckets, "product_id")), path, buckets)
     return read_by_product(spark, path)
 
 

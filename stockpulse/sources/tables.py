@@ -134,16 +134,16 @@ def _by_product_name(path: str) -> str:
     return "by_product_" + hashlib.sha256(path.encode()).hexdigest()[:32]
 
 
-def write_by_product(df: DataFrame, path: str) -> None:
-    """Write a table of product days at ``path``, bucketed by ``product_id`` and sorted by product and date.
+def write_by_product(df: DataFrame, path: str, buckets: int) -> None:
+    """Write a table of product days at ``path``, in ``buckets`` by ``product_id``.
 
-    There are as many buckets as the session has shuffle partitions. The layout is kept in a file beside the table.
+    The layout is kept in a file beside the table. ``df`` needs no exchange if it is dealt out by product already, over as
+    many tasks.
     """
-    spark, buckets = df.sparkSession, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
     layout = spark.createDataFrame([(buckets, df.schema.json())], "buckets int, schema string")
     layout.coalesce(1).write.mode("overwrite").json(f"{path}.layout")
-    columns = ["product_id", "date"]
-    writer = df.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id").sortBy(*columns)
+    writer = df.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id")
     writer.format("parquet").option("path", path).mode("overwrite").saveAsTable(_by_product_name(path))
 
 
@@ -157,7 +157,7 @@ def read_by_product(spark: SparkSession, path: str) -> DataFrame:
         )
         spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}' "
-            f"CLUSTERED BY (product_id) SORTED BY (product_id, date) INTO {layout['buckets']} BUCKETS"
+            f"CLUSTERED BY (product_id) INTO {layout['buckets']} BUCKETS"
         )
     return spark.table(name)
 

@@ -7,6 +7,7 @@ import subprocess
 import sys
 
 from stockpulse.operators import learning as ml
+from stockpulse.operators import sales
 from stockpulse.plans import learning
 from tests.test_model import START, weekly_pattern
 
@@ -64,6 +65,16 @@ def test_jobs_on_kept_features_need_no_exchange_by_product(spark, scratch):
     assert sorted(train.collect()) == sorted(ml.training_features(daily).collect())
 
 
+def test_longer_series_are_kept_in_more_buckets(spark, scratch, monkeypatch):
+    weekly_pattern(spark, days=30).select("product_id", "date", "units").write.parquet(f"{scratch}/days")
+    daily = spark.read.parquet(f"{scratch}/days")
+    monkeypatch.setattr(sales, "BYTES_PER_TASK", 100)
+    train = learning.kept_features(spark, daily, "k", scratch)
+    buckets = spark.read.json(f"{scratch}/k.layout").first()["buckets"]
+    assert buckets == sales.tasks_for(daily) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(train.collect()) == sorted(ml.training_features(daily).collect())
+
+
 def test_forecast_falls_back_to_the_moving_average(spark, scratch):
     sales_table(spark, scratch, days=14)
     short = learning.forecast_auto(spark, scratch, out_dir=os.path.join(scratch, "short"))
