@@ -48,9 +48,11 @@ def training_features(daily: DataFrame) -> DataFrame:
     """Feature rows at series position 14 or later (0-based), label = the day's units.
 
     ``daily`` has one row per product and date with ``units``.  Offsets
-    count rows, not calendar days.
+    count rows, not calendar days.  ``from_end`` is 1 on a product's last row,
+    2 on the one before: jobs on the latest days need not sort the rows again.
     """
     w = series().orderBy("date")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     y = F.col("units")
     feats = daily.select(
         "product_id",
@@ -60,6 +62,7 @@ def training_features(daily: DataFrame) -> DataFrame:
         F.lag(y, 7).over(w).alias("lag7"),
         F.lag(y, 14).over(w).alias("lag14"),
         F.avg(y).over(w.rowsBetween(-7, -1)).alias("roll7"),
+        F.count(F.lit(1)).over(whole).alias("length"),
     )
     return feats.filter(F.col("pos") >= WARMUP_ROWS).select(
         "product_id",
@@ -72,19 +75,19 @@ def training_features(daily: DataFrame) -> DataFrame:
         F.col("roll7").cast("double").alias("roll7"),
         is_weekend(F.col("date")).cast("int").alias("is_weekend"),
         F.col("units").cast("long").alias("label"),
+        (F.col("length") - F.col("pos")).cast("int").alias("from_end"),
     )
 
 
 def frozen_history(train: DataFrame) -> DataFrame:
     """Per product: 7th-last and 14th-last label (mean if too short) and mean of the last 7."""
-    w = series().orderBy(F.col("date").desc())
-    y = F.col("label")
-    ranked = train.select("product_id", y, F.row_number().over(w).alias("rn"))
-    agg = ranked.groupBy("product_id").agg(
-        F.max(F.when(F.col("rn") == 7, y)).alias("y7"),
-        F.max(F.when(F.col("rn") == 14, y)).alias("y14"),
+    y, k = F.col("label"), F.col("from_end")
+    # The mean only stands in for a label that is missing, and then the last 14 rows are all there are.
+    agg = train.filter(k <= 14).groupBy("product_id").agg(
+        F.max(F.when(k == 7, y)).alias("y7"),
+        F.max(F.when(k == 14, y)).alias("y14"),
         F.avg(y).alias("mean_y"),
-        F.avg(F.when(F.col("rn") <= 7, y)).alias("roll7"),
+        F.avg(F.when(k <= 7, y)).alias("roll7"),
     )
     return agg.select(
         "product_id",
@@ -200,17 +203,13 @@ def summarize_predictions(pred: DataFrame, value: str = "predicted_units") -> Da
 
 def recent_trend(train: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Trend rule over each product's last 30 training labels."""
-    w = series().orderBy(F.col("date").desc())
-    ranked = train.select("product_id", "label", F.row_number().over(w).alias("rn")).filter(
-        F.col("rn") <= policy.recent_trend_rows
-    )
-    y = F.col("label")
-    s = ranked.groupBy("product_id").agg(
+    y, k = F.col("label"), F.col("from_end")
+    s = train.filter(k <= policy.recent_trend_rows).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(y).alias("sum_y"),
-        F.sum(F.col("rn") * y).alias("sum_rn_y"),
+        F.sum(k * y).alias("sum_k_y"),
     )
-    sum_xy = F.col("n") * F.col("sum_y") - F.col("sum_rn_y")
+    sum_xy = F.col("n") * F.col("sum_y") - F.col("sum_k_y")
     return s.select(
         "product_id",
         F.col("n").cast("long").alias("n"),

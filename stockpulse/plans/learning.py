@@ -11,7 +11,7 @@ import datetime as dt
 import hashlib
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.functions import half_even
@@ -43,9 +43,14 @@ def daily_series(spark: SparkSession, data_dir: str, until: dt.date | None = Non
     return daily if until is None else daily.filter(F.col("date") <= F.lit(until))
 
 
+def feature_rows(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
+    """The lagged feature table, with each row's place from the end of its product's series."""
+    return ml.training_features(spread(daily_series(spark, data_dir, until), "product_id"))
+
+
 def training_features(spark: SparkSession, data_dir: str, until: dt.date | None = None) -> DataFrame:
     """The lagged feature table the demand model trains on."""
-    return ml.training_features(spread(daily_series(spark, data_dir, until), "product_id"))
+    return feature_rows(spark, data_dir, until).drop("from_end")
 
 
 def kept_features(spark: SparkSession, daily: DataFrame, key: str, folder: str | None = None) -> DataFrame:
@@ -54,7 +59,7 @@ def kept_features(spark: SparkSession, daily: DataFrame, key: str, folder: str |
     Windows and joins by product then need no exchange. There are more buckets for a longer series, so that none gets too
     large for a task. ``folder`` is the place of all such tables.
     """
-    path = f"{folder or lasting_folder(spark, 'features')}/{key}"
+    path = f"{folder or lasting_folder(spark, 'feature_rows')}/{key}"
     if not exists(spark, f"{path}/_SUCCESS"):
         buckets = max(tasks_for(daily) or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         write_by_product(ml.training_features(daily.repartition(buckets, "product_id")), path, buckets)
@@ -93,9 +98,9 @@ def demand_model(
     """
     path = table_path(data_dir, "sales_history")
     key = data_key(path, table_version(spark, path), until)
-    places = {"features": None, "models": None} if folder is None else {n: f"{folder}/{n}" for n in ("features", "models")}
+    places = {"feature_rows": None, "models": None} if folder is None else {n: f"{folder}/{n}" for n in ("feature_rows", "models")}
     daily = daily_series(spark, data_dir, until) if daily is None else daily
-    train = kept_features(spark, daily, key, places["features"])
+    train = kept_features(spark, daily, key, places["feature_rows"])
     params = dict(MODEL_SETTINGS if settings is None else settings)
     return kept_model(spark, train, key, params, places["models"]), train
 
@@ -123,7 +128,7 @@ def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def future_features(spark: SparkSession, data_dir: str, as_of=None, horizon: int = 7) -> DataFrame:
     """Feature rows for the days after ``as_of`` with history frozen at the last known values."""
     a = as_of_value(as_of)
-    return ml.future_features(training_features(spark, data_dir), a.day, horizon)
+    return ml.future_features(feature_rows(spark, data_dir), a.day, horizon)
 
 
 def daily_demand_predictions(spark: SparkSession, data_dir: str, as_of=None, horizon: int = 7) -> DataFrame:
@@ -179,17 +184,19 @@ def forecast_auto(
 
 
 def restock_plan_from_ml(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Restock plan driven by the learned forecast."""
+    """Restock plan driven by the stored learned forecast.
+
+    Ordering the plan computes it twice, so the forecast is written first: products are scored once.
+    """
     a = as_of_value(as_of)
-    fc = ml_demand_forecast(spark, data_dir, a)
+    fc = ml_demand_forecast(spark, data_dir, a).select("product_id", "forecast_daily", "trend")
+    fc = stored(fc, f"{job_folder(spark, 'forecast')}/products")
     return rs_ops.order_plan(rs_ops.restock_plan(inventory(spark, data_dir), fc, a))
 
 
 def prediction_summary_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product prediction summary with each product's last 7 ``roll7`` values standing in."""
-    train = training_features(spark, data_dir)
-    w = Window.partitionBy("product_id").orderBy(F.col("date").desc())
-    last7 = train.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= 7)
+    last7 = feature_rows(spark, data_dir).filter(F.col("from_end") <= 7)
     return ml.summarize_predictions(last7, "roll7").select(
         "product_id", "forecast_daily", "forecast_7d", "forecast_14d", "demand_std"
     )
@@ -197,7 +204,7 @@ def prediction_summary_standin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend rule over each product's last 30 training labels."""
-    return ml.recent_trend(training_features(spark, data_dir))
+    return ml.recent_trend(feature_rows(spark, data_dir))
 
 
 def moving_average_backtest(spark: SparkSession, data_dir: str, cutoff: dt.date = BACKTEST_CUTOFF) -> DataFrame:

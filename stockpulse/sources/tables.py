@@ -141,7 +141,7 @@ def write_by_product(df: DataFrame, path: str, buckets: int) -> None:
     many tasks.
     """
     spark = df.sparkSession
-    layout = spark.createDataFrame([(buckets, df.schema.json())], "buckets int, schema string")
+    layout = spark.range(1).select(F.lit(buckets).alias("buckets"), F.lit(df.schema.json()).alias("schema"))
     layout.coalesce(1).write.mode("overwrite").json(f"{path}.layout")
     writer = df.repartition(buckets, "product_id").write.bucketBy(buckets, "product_id")
     writer.format("parquet").option("path", path).mode("overwrite").saveAsTable(_by_product_name(path))

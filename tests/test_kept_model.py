@@ -65,6 +65,23 @@ def test_jobs_on_kept_features_need_no_exchange_by_product(spark, scratch):
     assert sorted(train.collect()) == sorted(ml.training_features(daily).collect())
 
 
+def test_jobs_on_the_latest_days_do_not_sort_the_kept_features(spark, scratch):
+    daily = weekly_pattern(spark, days=40).select("product_id", "date", "units")
+    train = learning.kept_features(spark, daily, "k", scratch)
+    for job in (ml.future_features(train, START, 7), ml.recent_trend(train)):
+        plan = job._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "Sort" not in plan
+    assert {r.from_end for r in train.collect()} == set(range(1, 27))
+
+
+def test_plan_is_made_from_the_stored_forecast(spark, small_dir, monkeypatch):
+    scored = spark.range(50).selectExpr("concat('P', lpad(id, 10, '0')) AS product_id", "3.0D AS forecast_daily", "'Stable' AS trend")
+    monkeypatch.setattr(learning, "ml_demand_forecast", lambda *_: scored)
+    plan = learning.restock_plan_from_ml(spark, small_dir)
+    assert "Range (" not in plan._jdf.queryExecution().executedPlan().toString()
+    assert plan.filter("trend = 'Stable'").count() > 0
+
+
 def test_longer_series_are_kept_in_more_buckets(spark, scratch, monkeypatch):
     weekly_pattern(spark, days=30).select("product_id", "date", "units").write.parquet(f"{scratch}/days")
     daily = spark.read.parquet(f"{scratch}/days")
