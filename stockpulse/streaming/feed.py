stream_restock_plan: read a delivered backlog twice, not four times

Symptom: Each micro-batch scanned its sales lines four times to store them once: for the order of its delivery batches, for its dates, for the lines, and for the batch ids to log.
Evidence: On 3.8 million lines the query read 22,436,102 rows, 15,250,720 of them from the feed; three of the four scans only looked up batch ids, dates and arrival times.
Fix: One narrow scan now makes a row per delivery batch and day, kept while the micro-batch runs; the steps, dates and logged ids come from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1110 -> 1072 s, shuffle 7.20 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 4920 -> 4302 s, shuffle 44.74 -> 44.78 GB, spill 0.00 -> 0.00 GB, read 23.12 -> 13.95 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1012 -> 988 s, shuffle 6.93 -> 6.94 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 339 -> 339 MB.

@@ -144,15 +144,17 @@ def stream_daily_totals_late_cutoff(
 # -- stored history, ingest and restock plan ---------------------------------------
 
 
-def append_new_lines(batch: DataFrame, history: str) -> list:
+def append_new_lines(batch: DataFrame, history: str, deliveries: DataFrame | None = None) -> list:
     """Append the batch's line ids not yet in ``history`` (partitioned by date); return the batch's dates.
 
     The dates, at most one per day of the calendar, go into the filter as
-    literals, so only the stored partitions of those days are read.
+    literals, so only the stored partitions of those days are read.  They
+    come from ``deliveries``, a smaller frame with the same dates, if given.
     """
     spark = batch.sparkSession
     lines = distinct_lines(batch)
-    dates = [row["date"] for row in batch.select("date").distinct().collect()]
+    dated = batch if deliveries is None else deliveries
+    dates = [row["date"] for row in dated.select("date").distinct().collect()]
     if dates and exists(spark, history):
         stored = read_history(spark, history).where(F.col("date").isin(dates))
         lines = lines.join(stored.select("line_id"), "line_id", "left_anti")
@@ -234,13 +236,21 @@ def run_restock_plan(
     inv = current_inventory(snapshot)
 
     def process(batch: DataFrame, epoch: int) -> None:
+        # One row per delivery batch and day tells the steps, their batches and their dates: the lines are read once for all.
+        deliveries = batch.groupBy("batch_id", "date").agg(F.min("recorded_at").alias("recorded_at")).persist()
+        try:
+            plan_steps(batch, deliveries, epoch)
+        finally:
+            deliveries.unpersist()
+
+    def plan_steps(batch: DataFrame, deliveries: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        for k, (condition, name) in enumerate(delivery_steps(batch, most_plans)):
-            part, done = batch.where(condition), logged_batches(spark, log)
-            ids = part.select("batch_id").distinct()
+        for k, (condition, name) in enumerate(delivery_steps(deliveries, most_plans)):
+            part, sent, done = batch.where(condition), deliveries.where(condition), logged_batches(spark, log)
+            ids = sent.select("batch_id").distinct()
             if done is not None and ids.join(done, "batch_id", "left_anti").isEmpty() and not has_new_lines(part, history):
                 continue
-            dates = append_new_lines(part, history)
+            dates = append_new_lines(part, history, sent)
             touched = distinct_lines(read_history(spark, history).where(F.col("date").isin(dates)), UNIT_COLUMNS)
             write_partitions(daily_units(touched, with_first=False).hint("rebalance", "date"), days, ["date"])
             stored_days = spark.read.schema("product_id string, units long, date date").parquet(days)

@@ -87,6 +87,51 @@ def test_restock_stream_equals_batch_plan_for_a_backlog(spark, small_dir, scratc
     assert spark.read.parquet(os.path.join(scratch, "plans")).select("step").distinct().count() == 1
 
 
+def counted(spark, lines):
+    """``lines`` and a counter that goes up by one whenever one of them is read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(_):
+        read.add(1)
+        return True
+
+    return lines.where(F.udf(seen, "boolean")("line_id")), read
+
+
+def test_restock_stream_reads_a_backlog_twice(spark, small_dir, scratch):
+    lines, read = counted(spark, feed.sales_stream(spark, os.path.join(small_dir, "sales_history.parquet")))
+    feed.run_restock_plan(lines, read_stock_snapshot(spark, small_dir), as_of_value(None), scratch)
+    # once for its delivery batches and days, once to store the lines
+    assert read.value == 2 * read_sales_history(spark, small_dir).count()
+
+
+def odd_lines(spark, folder):
+    """A made-up feed: copies within and across delivery batches, and lines without a product, units or a date."""
+    found = spark.createDataFrame(
+        [(1, "2026-03-01", "A", 5, 1), (1, "2026-03-01", "A", 5, 1), (2, "2026-03-02", None, 3, 1), (3, "2026-03-02", "A", None, 1),
+         (1, "2026-03-01", "A", 5, 2), (4, "2026-03-01", "A", 7, 2), (5, None, "A", 9, 2)],
+        "line_id long, date string, product_id string, units_sold long, batch_id long",
+    )
+    dated = found.withColumns({"date": F.to_date("date"), "recorded_at": F.timestamp_seconds(F.col("batch_id"))})
+    dated.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_restock_stream_keeps_odd_lines(spark, small_dir, scratch):
+    watched, root = os.path.join(scratch, "feed"), os.path.join(scratch, "plan")
+    os.makedirs(watched)
+    snapshot = read_stock_snapshot(spark, small_dir)
+    feed.run_restock_plan(feed.sales_stream(spark, watched), snapshot, as_of_value(None), root)  # nothing has arrived
+    assert not os.path.exists(os.path.join(root, "plans"))
+    odd_lines(spark, watched)
+    feed.run_restock_plan(feed.sales_stream(spark, watched), snapshot, as_of_value(None), root)
+    days = spark.read.parquet(os.path.join(root, "days")).select("product_id", F.col("date").cast("string"), "units")
+    assert {tuple(r) for r in days.collect()} == {("A", "2026-03-01", 12), (None, "2026-03-02", 3), ("A", "2026-03-02", 0)}
+    stored = feed.read_history(spark, os.path.join(root, "history")).select("line_id")
+    assert sorted(r[0] for r in stored.collect()) == [1, 2, 3, 4, 5]
+    logged = spark.read.parquet(os.path.join(root, "batches"))
+    assert sorted((r["step"][-3:], r["batch_id"]) for r in logged.collect()) == [("0-1", 1), ("1-2", 2)]
+
+
 def test_ingest_is_idempotent(spark, small_dir, scratch):
     root = os.path.join(scratch, "ingest")
     lines = feed.sales_stream(spark, os.path.join(small_dir, "sales_history.parquet"))
