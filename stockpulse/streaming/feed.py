@@ -184,8 +184,12 @@ def run_ingest(lines: DataFrame, root: str, trigger_once: bool = True) -> None:
     history, log = os.path.join(root, "history"), os.path.join(root, "batches")
 
     def store(batch: DataFrame, epoch: int) -> None:
-        append_new_lines(batch, history)
-        record_batches(batch, log, epoch)
+        deliveries = batch.select("batch_id", "date").distinct().persist()  # so the lines are read once for both
+        try:
+            append_new_lines(batch, history, deliveries)
+            record_batches(deliveries, log, epoch)
+        finally:
+            deliveries.unpersist()
 
     _run(lines.writeStream.foreachBatch(store), os.path.join(root, "_checkpoint"), trigger_once)
 

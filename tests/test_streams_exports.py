@@ -105,15 +105,15 @@ def test_restock_stream_reads_a_backlog_twice(spark, small_dir, scratch):
     assert read.value == 2 * read_sales_history(spark, small_dir).count()
 
 
-def odd_lines(spark, folder):
-    """A made-up feed: copies within and across delivery batches, and lines without a product, units or a date."""
+def odd_lines(spark, folder, batches=(1, 2)):
+    """Deliver batches of a made-up feed: copies within and across delivery batches, and lines without a product, units or a date."""
     found = spark.createDataFrame(
         [(1, "2026-03-01", "A", 5, 1), (1, "2026-03-01", "A", 5, 1), (2, "2026-03-02", None, 3, 1), (3, "2026-03-02", "A", None, 1),
          (1, "2026-03-01", "A", 5, 2), (4, "2026-03-01", "A", 7, 2), (5, None, "A", 9, 2)],
         "line_id long, date string, product_id string, units_sold long, batch_id long",
     )
     dated = found.withColumns({"date": F.to_date("date"), "recorded_at": F.timestamp_seconds(F.col("batch_id"))})
-    dated.coalesce(1).write.mode("append").parquet(folder)
+    dated.where(F.col("batch_id").isin(*batches)).coalesce(1).write.mode("append").parquet(folder)
 
 
 def test_restock_stream_keeps_odd_lines(spark, small_dir, scratch):
@@ -145,6 +145,25 @@ def test_ingest_is_idempotent(spark, small_dir, scratch):
     assert again.count() == n == static.select("line_id").distinct().count()
 
 
+def test_ingest_reads_a_delivery_twice(spark, small_dir, scratch):
+    lines, read = counted(spark, feed.sales_stream(spark, os.path.join(small_dir, "sales_history.parquet")))
+    feed.run_ingest(lines, scratch)
+    # once for its delivery batches and days, once to store the lines
+    assert read.value == 2 * read_sales_history(spark, small_dir).count()
+
+
+def test_ingest_keeps_odd_lines(spark, scratch):
+    watched, root = os.path.join(scratch, "feed"), os.path.join(scratch, "ingest")
+    os.makedirs(watched)
+    for batch in (1, 2, 1):  # the first is delivered again
+        odd_lines(spark, watched, [batch])
+        feed.run_ingest(feed.sales_stream(spark, watched), root)
+    stored = feed.read_history(spark, os.path.join(root, "history")).select("line_id", "product_id", "units_sold", "batch_id")
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, "A", 5, 1), (2, None, 3, 1), (3, "A", None, 1), (4, "A", 7, 2), (5, "A", 9, 2)]
+    logged = spark.read.parquet(os.path.join(root, "batches")).select("epoch", "batch_id")
+    assert sorted(tuple(r) for r in logged.collect()) == [(0, 1), (1, 2), (2, 1)]
+
+
 def test_late_cutoff_equals_batch_rule_across_restart_in_bounded_state(spark, small_dir, scratch):
     parts = split_feed(spark, small_dir, os.path.join(scratch, "parts"), parts=6)
     watched = os.path.join(scratch, "feed")
